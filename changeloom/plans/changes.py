@@ -58,3 +58,35 @@ def cdc_to_changelog(spark: SparkSession, tables: str) -> DataFrame:
     log = feeds.distinct_changelog(spark, tables, feeds.MYSQL_ARCHIVE, spec)
     return log.select("kind", "id", "uid", "name", "age", "source_time",
                       "kafka_partition", "kafka_offset", "image_seq")
+
+
+def cdc_quarantine(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Write the quarantined records of both topics to their own table and read it back."""
+    from changeloom.session import new_work_dir
+    out = out or f"{new_work_dir(spark, 'quarantine')}/records"
+    quarantined(spark, tables).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def compacted(raw: DataFrame) -> DataFrame:
+    """Key-based log compaction: the latest record per partition and key.
+
+    A key whose latest record is a tombstone disappears; records without a key
+    are dropped; values are not decoded. One ``max_by`` aggregation, combined
+    map-side, so a hot key costs one partial row per input partition.
+    """
+    keyed = raw.where(F.col("kafka_key").isNotNull())
+    packed = F.struct(*[F.col(c) for c in raw.columns])
+    last = keyed.groupBy("topic", "kafka_partition", "kafka_key").agg(
+        F.max_by(packed, F.col("kafka_offset")).alias("_r"))
+    return last.select("_r.*").where(F.col("kafka_value").isNotNull())
+
+
+def compact_topic(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Compact the MySQL member topic and write the result as a new topic archive."""
+    from changeloom.session import new_work_dir
+    out = out or f"{new_work_dir(spark, 'compacted')}/mysql_topic"
+    raw = feeds.raw_topic(spark, tables, feeds.MYSQL_ARCHIVE)
+    compacted(raw).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select("topic", "kafka_partition", "kafka_offset", "kafka_key",
+                                          "kafka_value", "kafka_timestamp")

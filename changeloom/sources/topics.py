@@ -41,11 +41,26 @@ def read_archive(spark: SparkSession, path: str, spread: bool = True) -> DataFra
 
 
 def stream_archive(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """An archived topic folder read as a stream: files added later are followed."""
+    """An archived topic read as a stream from its earliest file; files added
+    later are followed. ``path`` is a folder of archive files, or one file,
+    which is followed through its folder with a name filter."""
     reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path).select(*RAW_COLUMNS)
+    folder, name_filter = folder_and_filter(spark, path)
+    if name_filter:
+        reader = reader.option("pathGlobFilter", name_filter)
+    return reader.parquet(folder).select(*RAW_COLUMNS)
+
+
+def folder_and_filter(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Streams read folders: a single file becomes its folder and a name filter."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return hpath.getParent().toString(), hpath.getName()
+    return path, None
 
 
 def kafka_options(topic: str, bootstrap_servers: str, group_id: str | None = None,
