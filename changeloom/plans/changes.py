@@ -35,9 +35,9 @@ def cdc_decode_envelope(spark: SparkSession, tables: str) -> DataFrame:
     """Valid MySQL member envelopes as typed before and after images."""
     spec = feeds.mirror_spec(feeds.MYSQL_MEMBERS)
     dec = valid(feeds.decoded(spark, tables, feeds.MYSQL_ARCHIVE, spec))
-    flat = dec.select("kafka_partition", "kafka_offset", "op", *_flat_images(dec, spec.column_names),
-                      "source_ts_ms", "envelope_ts_ms")
-    return flat.dropDuplicates(["kafka_partition", "kafka_offset"]).select(*DECODED_COLUMNS)
+    flat = dec.select(*RECORD_ID, "op", *_flat_images(dec, spec.column_names), "source_ts_ms", "envelope_ts_ms")
+    # Collapse copies on the full record identity: the scan is already spread on it.
+    return flat.dropDuplicates(RECORD_ID).select(*DECODED_COLUMNS)
 
 
 def quarantined(spark: SparkSession, tables: str) -> DataFrame:

@@ -22,9 +22,15 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "changeloom",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with the recommended settings, for scripts and tests."""
+                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
+    """A session with the recommended settings, for scripts and tests.
+
+    In local mode the driver JVM runs every task, so its heap is the memory
+    of the whole job.
+    """
     builder = (SparkSession.builder.master(master).appName(app_name)
+               .config("spark.driver.memory", driver_memory)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
