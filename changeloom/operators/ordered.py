@@ -27,6 +27,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeloom.session import checkpoint_root
+
 # Default chunk span for scans ordered by Kafka offset: at most this many
 # offsets of one partition, hence at most twice as many changelog rows of one
 # key, share a window partition.
@@ -64,39 +66,50 @@ def carry(df: DataFrame, keys: list[str], chunk: str, order: list[Column],
 
     ``chunk`` names a column that is constant on contiguous runs of the order
     within a key and increases with it.
+
+    The input is shuffled once, on ``(key, chunk)``: in-chunk values and chunk
+    summaries are windows over that partitioning, summaries collapse to one
+    row per chunk without another exchange, and the carried-in values join
+    back on the same partitioning.
     """
     if not carries:
         return df
-    order_struct = F.struct(*order)
-    local_cols, summary_aggs, entry_cols, final_cols = [], [], [], []
+    part = [*keys, chunk]
+    whole = Window.partitionBy(*part)
+    local_cols, summary_cols, entry_cols, final_cols = [], [], [], []
     for i, c in enumerate(carries):
-        w = (Window.partitionBy(*keys, chunk).orderBy(*_order(order, c.reverse))
+        w = (Window.partitionBy(*part).orderBy(*_order(order, c.reverse))
              .rowsBetween(Window.unboundedPreceding, 0 if c.inclusive else -1))
+        w_full = (Window.partitionBy(*part).orderBy(*_order(order, False))
+                  .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         wc = (Window.partitionBy(*keys).orderBy(F.col(chunk).desc() if c.reverse else F.col(chunk).asc())
               .rowsBetween(Window.unboundedPreceding, -1))
         loc, summ, ent = f"_loc{i}", f"_sum{i}", f"_ent{i}"
         if c.mode == "last":
             local_cols.append(F.last(c.value, ignorenulls=True).over(w).alias(loc))
-            ordering = F.when(c.value.isNotNull(), order_struct)
-            pick = F.min_by if c.reverse else F.max_by
-            summary_aggs.append(pick(c.value, ordering).alias(summ))
+            # The value a chunk hands to the chunks after it in scan order.
+            edge = F.first if c.reverse else F.last
+            summary_cols.append(edge(c.value, ignorenulls=True).over(w_full).alias(summ))
             entry_cols.append(F.last(F.col(summ), ignorenulls=True).over(wc).alias(ent))
             final_cols.append(F.coalesce(F.col(loc), F.col(ent)).alias(c.out))
         elif c.mode in ("max", "min"):
             fn = F.max if c.mode == "max" else F.min
             combine = F.greatest if c.mode == "max" else F.least
             local_cols.append(fn(c.value).over(w).alias(loc))
-            summary_aggs.append(fn(c.value).alias(summ))
+            summary_cols.append(fn(c.value).over(whole).alias(summ))
             entry_cols.append(fn(F.col(summ)).over(wc).alias(ent))
             final_cols.append(combine(F.col(loc), F.col(ent)).alias(c.out))
         else:
             raise ValueError(f"unknown carry mode {c.mode!r}")
 
-    with_local = df.select("*", *local_cols)
-    summaries = df.groupBy(*keys, chunk).agg(*summary_aggs)
-    entries = summaries.select(*keys, chunk, *entry_cols)
-    joined = with_local.join(entries, on=[*keys, chunk], how="left")
-    keep = [c for c in with_local.columns if not c.startswith("_loc")]
+    # Materialised once (reliable checkpoint): the summaries and the join back
+    # both read it, so nothing upstream is computed twice.
+    checkpoint_root(df.sparkSession)
+    scanned = df.repartition(*part).select("*", *local_cols, *summary_cols).checkpoint()
+    summaries = scanned.groupBy(*part).agg(*[F.first(f"_sum{i}").alias(f"_sum{i}") for i in range(len(carries))])
+    entries = summaries.select(*part, *entry_cols)
+    joined = scanned.join(entries, on=part, how="left")
+    keep = [c for c in df.columns]
     return joined.select(*keep, *final_cols)
 
 
@@ -105,10 +118,14 @@ def rank_in_key(df: DataFrame, keys: list[str], chunk: str, order: list[Column],
 
     Positions are strictly increasing with the order and dense within a key.
     """
-    w = Window.partitionBy(*keys, chunk).orderBy(*_order(order, False))
+    part = [*keys, chunk]
+    w = Window.partitionBy(*part).orderBy(*_order(order, False))
     wc = Window.partitionBy(*keys).orderBy(F.col(chunk)).rowsBetween(Window.unboundedPreceding, -1)
-    local = df.select("*", F.row_number().over(w).alias("_rank_local"))
-    sizes = df.groupBy(*keys, chunk).agg(F.count(F.lit(1)).alias("_chunk_rows"))
-    bases = sizes.select(*keys, chunk, F.coalesce(F.sum("_chunk_rows").over(wc), F.lit(0)).alias("_base"))
-    joined = local.join(bases, on=[*keys, chunk], how="left")
+    checkpoint_root(df.sparkSession)
+    local = df.repartition(*part).select("*", F.row_number().over(w).alias("_rank_local"),
+                                         F.count(F.lit(1)).over(Window.partitionBy(*part)).alias("_chunk_rows")
+                                         ).checkpoint()
+    sizes = local.groupBy(*part).agg(F.first("_chunk_rows").alias("_chunk_rows"))
+    bases = sizes.select(*part, F.coalesce(F.sum("_chunk_rows").over(wc), F.lit(0)).alias("_base"))
+    joined = local.join(bases, on=part, how="left")
     return joined.select(*df.columns, (F.col("_base") + F.col("_rank_local")).cast("long").alias(out))
