@@ -99,14 +99,16 @@ def snapshot_spans(spark: SparkSession, tables: str, archive: str, offset_span:
 def daily_snapshot_rows(spark: SparkSession, tables: str, offset_span: int | None = None) -> DataFrame:
     """The MySQL member table at the end of every UTC day of the feed's source time."""
     spans = snapshot_spans(spark, tables, feeds.MYSQL_ARCHIVE, offset_span)
-    # One row: the feed's day range.
-    bounds = spans.agg(F.to_date(F.min("source_time")).alias("first_day"),
-                       F.to_date(F.max("source_time")).alias("last_day"))
-    live = spans.where("is_live").crossJoin(F.broadcast(bounds))
+    # The feed's day range: one aggregated row, two dates.
+    bounds = spans.agg(F.to_date(F.max("source_time")).alias("last_day")).first()
+    if bounds is None or bounds["last_day"] is None:
+        return spark.createDataFrame([], "day DATE, id INT, uid INT, name STRING, age INT")
+    last_day = F.lit(bounds["last_day"])
+    live = spans.where("is_live")
     start = F.to_date("decides_from")
     # Day D's end instant D 23:59:59.999 is before ``until`` exactly when D <= date(until - 1 day).
-    end = F.coalesce(F.to_date(F.timestamp_add("DAY", F.lit(-1), F.col("decides_until"))), F.col("last_day"))
-    end = F.least(end, F.col("last_day"))
+    end = F.coalesce(F.to_date(F.timestamp_add("DAY", F.lit(-1), F.col("decides_until"))), last_day)
+    end = F.least(end, last_day)
     days = live.where(start <= end).select(F.explode(F.sequence(start, end)).alias("day"),
                                            "id", "uid", "name", "age")
     return days
