@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from changeloom.functions.changelog import KINDS
 from changeloom.operators.ordered import Carry, carry, offset_chunk
 from changeloom.plans import feeds
-from changeloom.sources.topics import RECORD_ID, distinct_records
+from changeloom.session import checkpoint_root
+from changeloom.sources.topics import RECORD_ID
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -86,13 +87,15 @@ def embedded_schema_versions(spark: SparkSession, tables: str) -> DataFrame:
               "_corrupt_record STRING")
     parts = []
     for archive, _ in feeds.topic_feeds():
-        raw = distinct_records(feeds.raw_topic(spark, tables, archive))
+        raw = feeds.raw_topic(spark, tables, archive)
         env = F.from_json(F.col("kafka_value").cast("string"), schema, {"mode": "PERMISSIVE"})
-        parsed = raw.select("topic", "kafka_timestamp", env.alias("e")).where(
+        parsed = raw.select(*RECORD_ID, "kafka_timestamp", F.inline(F.array(F.struct(env.alias("e"))))).where(
             F.col("e").isNotNull() & F.col("e._corrupt_record").isNull() & F.col("e.schema").isNotNull())
         after = F.filter(F.col("e.schema.fields"), lambda f: f["field"] == "after")
         fields = F.transform(F.coalesce(F.get(after, 0)["fields"], F.array()), lambda f: f["field"])
-        parts.append(parsed.groupBy("topic", fields.alias("after_fields")).agg(
+        # Copies collapse after parsing, on narrow rows.
+        narrow = parsed.select(*RECORD_ID, "kafka_timestamp", fields.alias("after_fields")).dropDuplicates(RECORD_ID)
+        parts.append(narrow.groupBy("topic", "after_fields").agg(
             F.count(F.lit(1)).alias("records"), F.min("kafka_timestamp").alias("first_seen"),
             F.max("kafka_timestamp").alias("last_seen")))
     return _union(parts)
@@ -142,7 +145,9 @@ def _changes_per_id(spark: SparkSession, tables: str) -> DataFrame:
     for archive, spec in feeds.topic_feeds():
         dec = feeds.distinct_decoded(spark, tables, archive, spec, ["valid", "before", "after"]).where("valid")
         parts.append(dec.groupBy("topic", _row_id().alias("id")).agg(F.count(F.lit(1)).alias("changes")))
-    per_id = _union(parts)
+    # One row per id, read twice below: materialise it once.
+    checkpoint_root(spark)
+    per_id = _union(parts).checkpoint()
     # One row per topic: safe to broadcast.
     totals = per_id.groupBy("topic").agg(F.sum("changes").alias("_total"))
     return per_id.join(F.broadcast(totals), "topic").withColumn("share", F.col("changes") / F.col("_total"))
