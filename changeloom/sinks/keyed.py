@@ -87,11 +87,16 @@ class KeyedTable:
         packed = F.struct(*[F.col(v) for v in self.values], F.col("_seq"), F.col("_deleted"))
         compact = (changes.groupBy(*self.keys).agg(F.max_by(packed, F.col("_seq")).alias("_n"))
                    .withColumn(BUCKET, self._bucket()))
-        compact = compact.checkpoint()
-        # At most ``buckets`` small integers reach the driver.
-        touched = [r[0] for r in compact.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
+        compact = compact.persist()
+        try:
+            # At most ``buckets`` small integers reach the driver.
+            touched = [r[0] for r in compact.select(BUCKET).distinct().collect()]
+            if touched:
+                self._merge_buckets(compact, touched)
+        finally:
+            compact.unpersist()
+
+    def _merge_buckets(self, compact: DataFrame, touched: list[int]) -> None:
         stored = (self.read_all().where(F.col(BUCKET).isin(touched))
                   .select(*self.keys, F.struct(*[F.col(c) for c in [*self.values, *self.extra, "_seq", "_deleted"]])
                           .alias("_c"), BUCKET))
