@@ -162,3 +162,32 @@ def invalid(decoded: DataFrame) -> DataFrame:
 def utc_millis_to_ntz(ms: SparkColumn) -> SparkColumn:
     """Epoch milliseconds as UTC wall time, independent of the session zone."""
     return F.timestamp_add("MILLISECOND", ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def ntz_millis(ts: SparkColumn) -> SparkColumn:
+    """UTC wall time (TIMESTAMP_NTZ) as epoch milliseconds.
+
+    Built from the value's own fields (days since epoch, then time of day):
+    ``timestampdiff`` on TIMESTAMP_NTZ passes through the session zone and is
+    an hour off inside a daylight-saving gap.
+    """
+    return (F.unix_date(F.to_date(ts)).cast("long") * F.lit(86_400_000)
+            + F.hour(ts).cast("long") * F.lit(3_600_000) + F.minute(ts).cast("long") * F.lit(60_000)
+            + F.floor(F.date_part(F.lit("SECOND"), ts) * 1000).cast("long"))
+
+
+def truncate_ntz(ts: SparkColumn, unit_ms: int) -> SparkColumn:
+    """Truncate UTC wall time to a whole ``unit_ms`` (minute, hour, ...), by
+    arithmetic on epoch milliseconds: no session zone, no daylight-saving gaps."""
+    ms = ntz_millis(ts)
+    return utc_millis_to_ntz(ms - F.pmod(ms, F.lit(unit_ms)))
+
+
+def ntz_literal(value) -> SparkColumn:
+    """A TIMESTAMP_NTZ literal from a naive ``datetime`` or text, zone-free."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
+MINUTE_MS = 60_000
+HOUR_MS = 3_600_000

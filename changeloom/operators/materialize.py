@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.changelog import WRITE_KINDS
+from changeloom.functions.envelope import ntz_literal
 
 LOG_ORDER = ("kafka_offset", "image_seq", "kafka_partition")
 
@@ -48,4 +49,4 @@ def versions_by_time(log: DataFrame, time_col: str, key: str, values: list[str],
 
 def as_of(log: DataFrame, time_col: str, at) -> DataFrame:
     """Changelog rows whose source time is at or before ``at`` (TIMESTAMP_NTZ literal)."""
-    return log.where(F.col(time_col) <= F.lit(at).cast("timestamp_ntz"))
+    return log.where(F.col(time_col) <= ntz_literal(at))

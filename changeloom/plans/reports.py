@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.functions.changelog import KINDS
+from changeloom.functions.envelope import HOUR_MS, MINUTE_MS, ntz_millis, truncate_ntz, utc_millis_to_ntz
 from changeloom.operators.ordered import Carry, carry, offset_chunk
 from changeloom.plans import feeds
 from changeloom.session import checkpoint_root
@@ -106,7 +107,7 @@ def change_rate_per_minute(spark: SparkSession, tables: str) -> DataFrame:
     parts = []
     for archive, spec in feeds.topic_feeds():
         dec = feeds.distinct_decoded(spark, tables, archive, spec, ["valid", "op", "source_time"]).where("valid")
-        parts.append(dec.groupBy("topic", F.date_trunc("minute", "source_time").alias("window_start"), "op")
+        parts.append(dec.groupBy("topic", truncate_ntz(F.col("source_time"), MINUTE_MS).alias("window_start"), "op")
                      .agg(F.count(F.lit(1)).alias("changes")))
     return _union(parts).select("topic", F.col("window_start").cast("timestamp_ntz"), "op", "changes")
 
@@ -116,10 +117,10 @@ def replication_lag_quantiles(spark: SparkSession, tables: str, accuracy: int =
     parts = []
     for archive, spec in feeds.topic_feeds():
         dec = feeds.distinct_decoded(spark, tables, archive, spec,
-                                     ["valid", "kafka_timestamp", "source_time"]).where("valid")
-        lag = F.floor(F.timestamp_diff("MICROSECOND", F.col("source_time"), F.col("kafka_timestamp")) / 1000)
+                                     ["valid", "kafka_timestamp", "source_time", "source_ts_ms"]).where("valid")
+        lag = ntz_millis(F.col("kafka_timestamp")) - F.col("source_ts_ms")
         q = F.percentile_approx(F.col("lag_ms"), [0.5, 0.95, 0.99], accuracy)
-        parts.append(dec.select("topic", F.date_trunc("hour", "source_time").alias("hour_start"),
+        parts.append(dec.select("topic", truncate_ntz(F.col("source_time"), HOUR_MS).alias("hour_start"),
                                 lag.cast("long").alias("lag_ms"))
                      .groupBy("topic", "hour_start")
                      .agg(F.count(F.lit(1)).alias("records"), q.alias("_q"), F.max("lag_ms").alias("max_lag_ms")))
@@ -213,8 +214,7 @@ def late_change_report(spark: SparkSession, tables: str, offset_span: int | None
                         [Carry(F.col("source_ts_ms"), "prior_max_ms", mode="max")])
         parts.append(scanned.where(F.col("source_ts_ms") < F.col("prior_max_ms")).select(
             "topic", "kafka_partition", "kafka_offset", "id", "source_time",
-            F.timestamp_add("MILLISECOND", F.col("prior_max_ms"),
-                            F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias("prior_max_time"),
+            utc_millis_to_ntz(F.col("prior_max_ms")).alias("prior_max_time"),
             (F.col("prior_max_ms") - F.col("source_ts_ms")).alias("behind_ms")))
     return _union(parts)
 
