@@ -106,7 +106,7 @@ def decode(raw: DataFrame, spec: FeedSpec, keep_payload: bool = False) -> DataFr
                       {"mode": "PERMISSIVE"})
     # Parse through a one-row generator: filters on columns derived from the
     # parse are then evaluated above it instead of being pushed down with the
-    # parse inlined into every reference, so each record is parsed once.
+    # parse inlined into every use, so each record is parsed once.
     df = raw.select("*", F.inline(F.array(F.struct(env.alias("_env")))))
     p = "_env.payload"
     op = F.expr(f"try_variant_get({p}, '$.op', 'string')")

@@ -45,13 +45,13 @@ def mirror_onto_target(target: DataFrame, log: DataFrame, declared=COMPARED,
                        undeclared=("note", "row_updated")) -> DataFrame:
     """A keyed target after applying a changelog (bounded form of the mirror job).
 
-    Keys the log addresses take the last addressing row's verdict: a write
+    Keys the log addresses take the last addressing row's decision: a write
     sets the declared columns and keeps the undeclared ones of a row already
     there; a removal drops the row. Keys the log never addresses are unchanged.
     """
-    verdict = latest_by_key(log.withColumn("_w", F.lit(True)), ["id"], [*declared])
+    decided = latest_by_key(log.withColumn("_w", F.lit(True)), ["id"], [*declared])
     addressed = log.select(F.col("id").cast("long").alias("id")).distinct()
-    written = verdict.withColumn("id", F.col("id").cast("long"))
+    written = decided.withColumn("id", F.col("id").cast("long"))
     kept = target.join(addressed, "id", "left_anti")
     updated = written.join(target.select("id", *undeclared), "id", "left")
     return kept.unionByName(updated.select(*kept.columns))

@@ -168,9 +168,9 @@ def key_change_chains(spark: SparkSession, tables: str, checkpoint_every: int =
     walkers = (edges.join(targets, "src", "left_anti")
                .select(F.col("src").alias("start_id"), F.col("src").alias("cur"),
                        F.lit(0).alias("hops"), F.array("src").alias("seen"), F.lit(True).alias("moving")))
-    # Key changes are rare, so each round is a small join; a round moves every
+    # Key changes are rare, so each step is a small join; a step moves every
     # walker one edge and the loop ends when none can move.
-    rounds = 0
+    steps = 0
     while True:
         step = walkers.join(edges, walkers["cur"] == edges["src"], "left")
         can_move = F.col("moving") & F.col("dst").isNotNull() & ~F.array_contains("seen", F.col("dst"))
@@ -180,8 +180,8 @@ def key_change_chains(spark: SparkSession, tables: str, checkpoint_every: int =
             (F.col("hops") + F.when(can_move, 1).otherwise(0)).alias("hops"),
             F.when(can_move, F.array_append("seen", F.col("dst"))).otherwise(F.col("seen")).alias("seen"),
             can_move.alias("moving"))
-        rounds += 1
-        if rounds % checkpoint_every == 0:
+        steps += 1
+        if steps % checkpoint_every == 0:
             walkers = walkers.checkpoint()
         else:
             walkers = walkers.cache()

@@ -27,7 +27,7 @@ from changeloom.functions.envelope import decode, invalid, valid
 from changeloom.sinks.keyed import KeyedTable
 from changeloom.spec import FeedSpec
 
-# The reference cadence: one checkpointed micro-batch per second.
+# Default cadence: one checkpointed micro-batch per second.
 CHECKPOINT_INTERVAL = "1 second"
 
 
