@@ -48,9 +48,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     (HDFS, S3, ...). Only a local-mode session without the setting gets a
     fresh folder of its own, which is then registered as its checkpoint dir.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not sc.getCheckpointDir():
+        # Named in the session's settings but not yet given to the context,
+        # which reliable checkpoints read it from.
+        sc.setCheckpointDir(root)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
