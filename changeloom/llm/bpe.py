@@ -164,9 +164,10 @@ def encode_texts(texts: DataFrame, text_col: str, tokenizer_file: str) -> DataFr
         yield key, assemble(zstandard.decompress(packed), known, _tokenizer(definition.value)).tobytes()
 
     raw = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    # The only shuffle of the texts, compressed; the three steps below read it again.
+    # The only shuffle of the texts, compressed; the three steps below read it again. Joins leave out NULL
+    # keys; saying here that there are none keeps the steps' plans equal, so that Spark reuses the shuffle.
     packed = _mapped(texts.select(text_key(F.col(text_col)).alias("text_key"), raw),
-                     "text_key binary, packed binary", pack).dropDuplicates(["text_key"])
+                     "text_key binary, packed binary", pack).where("text_key IS NOT NULL").dropDuplicates(["text_key"])
     spans = _mapped(packed, "text_key binary, start int, end int, chunk binary", chunks)
     shared = (spans.groupBy("chunk").agg(F.count("*").alias("n"), F.min(F.struct("text_key", "start", "end")).alias("at"))
               .where("n > 1"))
