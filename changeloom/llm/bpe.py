@@ -16,19 +16,18 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import tiktoken
 import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.llm.common import table
+from changeloom.llm.common import map_rows, table
 
 #: How byte-level BPE splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -120,21 +119,6 @@ def assemble(text: bytes, known: list[tuple[int, int, np.ndarray]], bpe: ByteBpe
     return np.concatenate(out)
 
 
-def _mapped(df: DataFrame, schema: str, body: Callable[..., Iterator[tuple]], rows: int = 256) -> DataFrame:
-    """Rows that ``body`` makes of each row's values, in Arrow batches of a few hundred input rows."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, rows):
-                part = batch.slice(start, rows).to_pydict()
-                made = [x for row in zip(*part.values(), strict=True) for x in body(*row)]
-                yield pa.record_batch([pa.array(list(x), kind) for x, kind in zip(
-                    zip(*made, strict=True) if made else [[]] * len(kinds), kinds, strict=True)], names)
-
-    names, types = zip(*(x.split() for x in schema.split(", ")), strict=True)
-    kinds = [{"binary": pa.binary(), "int": pa.int32(), "long": pa.int64()}[x] for x in types]
-    return df.mapInArrow(run, schema)
-
-
 def text_key(text: Column) -> Column:
     """What equal texts have in common."""
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
@@ -166,17 +150,17 @@ def encode_texts(texts: DataFrame, text_col: str, tokenizer_file: str) -> DataFr
     raw = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     # The only shuffle of the texts, compressed; the three steps below read it again. Joins leave out NULL
     # keys; saying here that there are none keeps the steps' plans equal, so that Spark reuses the shuffle.
-    packed = _mapped(texts.select(text_key(F.col(text_col)).alias("text_key"), raw),
+    packed = map_rows(texts.select(text_key(F.col(text_col)).alias("text_key"), raw),
                      "text_key binary, packed binary", pack).where("text_key IS NOT NULL").dropDuplicates(["text_key"])
-    spans = _mapped(packed, "text_key binary, start int, end int, chunk binary", chunks)
+    spans = map_rows(packed, "text_key binary, start int, end int, chunk binary", chunks)
     shared = (spans.groupBy("chunk").agg(F.count("*").alias("n"), F.min(F.struct("text_key", "start", "end")).alias("at"))
               .where("n > 1"))
     first = shared.groupBy("at.text_key").agg(F.collect_list(F.struct("chunk", "at.start", "at.end")).alias("spans"))
-    encoded = _mapped(packed.join(first, "text_key").select("packed", "spans"),
+    encoded = map_rows(packed.join(first, "text_key").select("packed", "spans"),
                       "chunk binary, ids binary", encode_chunks)
     known = (spans.join(encoded, "chunk").groupBy("text_key")
              .agg(F.collect_list(F.struct("start", "end", "ids")).alias("spans")))
-    return _mapped(packed.join(known, "text_key", "left").select("text_key", "packed", "spans"),
+    return map_rows(packed.join(known, "text_key", "left").select("text_key", "packed", "spans"),
                    "text_key binary, ids binary", whole)
 
 
