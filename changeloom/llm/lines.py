@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changeloom.llm.common import let, split_words, stored, table
+from changeloom.llm.common import SPACES, let, split_words, stored, table
 
 #: One word in five is the most that close lines may differ in.
 LEAST_WORDS = 5
@@ -76,17 +76,18 @@ def _variants(lines: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    least_words: int = LEAST_WORDS) -> DataFrame:
     """``doc_id``, ``line_no`` (from 0) and ``near`` of every line to remove; ``near`` if no earlier line is equal."""
+    # Finds the last of the words asked for without splitting the whole line.
+    long_enough = f"^[{SPACES}]*+(?:[^{SPACES}]++[{SPACES}]++){{{least_words - 1}}}[^{SPACES}]"
     lines = (docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line_no", "line"))
-             .withColumn("words", split_words(F.col("line"))).where(F.size("words") >= least_words)
-             .withColumn("line_id", F.unhex(F.md5(F.array_join("words", " ").cast("binary")))))
+             .where(F.col("line").rlike(long_enough)).withColumn("line_id", F.unhex(F.md5(F.col("line").cast("binary")))))
     at = F.struct("doc_id", "line_no")
-    first = stored(lines.select("line_id", at.alias("at"), _halves(F.col("words")).alias("halves"))
+    first = stored(lines.select("line_id", at.alias("at"), let(split_words(F.col("line")), _halves).alias("halves"))
                    .groupBy("line_id").agg(F.min("at").alias("at"), F.first("halves").alias("halves")), "line-firsts")
     halves = first.select("line_id", "at", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
     candidates = halves.join(shared, "half").select("line_id", "at").distinct()
     close = stored(lines.join(candidates, "line_id").where(at == F.col("at"))
-                   .dropDuplicates(["line_id"]).select("line_id", "at", "words"), "line-candidates")
+                   .dropDuplicates(["line_id"]).select("line_id", "at", split_words(F.col("line")).alias("words")), "line-candidates")
     variants = _variants(close)
     earliest = (variants.groupBy("key").agg(F.min(F.struct("at", "line_id")).alias("first"), F.count("*").alias("n"))
                 .where("n > 1").select("key", "first"))
