@@ -103,7 +103,7 @@ def decode(raw: DataFrame, spec: FeedSpec, keep_payload: bool = False) -> DataFr
     """
     env = F.from_json(F.col("kafka_value").cast("string"),
                       _WRAPPED if spec.schema_include else _UNWRAPPED,
-                      {"mode": "PERMISSIVE"})
+                      {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     # Parse through a one-row generator: filters on columns derived from the
     # parse are then evaluated above it instead of being pushed down with the
     # parse inlined into every use, so each record is parsed once.
@@ -112,13 +112,15 @@ def decode(raw: DataFrame, spec: FeedSpec, keep_payload: bool = False) -> DataFr
     op = F.expr(f"try_variant_get({p}, '$.op', 'string')")
     needs_after = op.isin("c", "r", "u")
     needs_before = op.isin("u", "d")
-    has_wrapper = F.col("_env.schema").isNotNull() if spec.schema_include else F.lit(True)
+    # The key counts, whatever its value; only a NULL leaves open whether it is there.
+    has_wrapper = F.col("_env.schema").isNotNull() | F.array_contains(
+        F.json_object_keys(F.col("kafka_value").cast("string")), "schema") if spec.schema_include else F.lit(True)
     parsed = F.col("_env").isNotNull() & F.col("_env._corrupt_record").isNull()
 
     reason = (
         F.when(F.col("kafka_value").isNull(), F.lit(None))
         .when(~parsed, F.lit("malformed JSON"))
-        .when(~has_wrapper, F.lit("no schema wrapper"))
+        .when(~F.coalesce(has_wrapper, F.lit(False)), F.lit("no schema wrapper"))
         .when(_absent_or_null(p), F.lit("no payload object"))
         .when(op.isNull() | ~op.isin(*OPS), F.lit("unknown op"))
         .otherwise(F.coalesce(

@@ -108,9 +108,14 @@ def carry(df: DataFrame, keys: list[str], chunk: str, order: list[Column],
     scanned = df.repartition(*part).select("*", *local_cols, *summary_cols).checkpoint()
     summaries = scanned.groupBy(*part).agg(*[F.first(f"_sum{i}").alias(f"_sum{i}") for i in range(len(carries))])
     entries = summaries.select(*part, *entry_cols)
-    joined = scanned.join(entries, on=part, how="left")
-    keep = [c for c in df.columns]
-    return joined.select(*keep, *final_cols)
+    return _join_chunks(scanned, entries, part).select(*df.columns, *final_cols)
+
+
+def _join_chunks(rows: DataFrame, chunks: DataFrame, part: list[str]) -> DataFrame:
+    """``rows`` with the columns of their chunk; NULL is a key like any other."""
+    named = chunks.withColumnsRenamed({c: f"_of_{c}" for c in part})
+    same = [rows[c].eqNullSafe(named[f"_of_{c}"]) for c in part]
+    return rows.join(named, same, "left").drop(*(f"_of_{c}" for c in part))
 
 
 def rank_in_key(df: DataFrame, keys: list[str], chunk: str, order: list[Column], out: str) -> DataFrame:
@@ -127,5 +132,5 @@ def rank_in_key(df: DataFrame, keys: list[str], chunk: str, order: list[Column],
                                          ).checkpoint()
     sizes = local.groupBy(*part).agg(F.first("_chunk_rows").alias("_chunk_rows"))
     bases = sizes.select(*part, F.coalesce(F.sum("_chunk_rows").over(wc), F.lit(0)).alias("_base"))
-    joined = local.join(bases, on=part, how="left")
+    joined = _join_chunks(local, bases, part)
     return joined.select(*df.columns, (F.col("_base") + F.col("_rank_local")).cast("long").alias(out))

@@ -36,7 +36,7 @@ def cdc_decode_envelope(spark: SparkSession, tables: str) -> DataFrame:
     spec = feeds.mirror_spec(feeds.MYSQL_MEMBERS)
     dec = valid(feeds.decoded(spark, tables, feeds.MYSQL_ARCHIVE, spec))
     flat = dec.select(*RECORD_ID, "op", *_flat_images(dec, spec.column_names), "source_ts_ms", "envelope_ts_ms")
-    # Collapse copies on the full record identity: the scan is already spread on it.
+    # Collapse copies on the full record identity.
     return flat.dropDuplicates(RECORD_ID).select(*DECODED_COLUMNS)
 
 

@@ -77,7 +77,7 @@ def changelog(spark: SparkSession, tables: str, archive: str, spec: FeedSpec,
 def distinct_changelog(spark: SparkSession, tables: str, archive: str, spec: FeedSpec,
                        extra: tuple[str, ...] = ()) -> DataFrame:
     """The changelog with each record's rows once, collapsed on the record
-    identity plus ``image_seq`` (reusing the scan's spread when there is one)."""
+    identity plus ``image_seq``."""
     with_topic = tuple(extra) if "topic" in extra else ("topic", *extra)
     log = changelog(spark, tables, archive, spec, with_topic)
     out = log.dropDuplicates([*RECORD_KEY, "image_seq"])

@@ -23,21 +23,9 @@ RAW_SCHEMA = ("kafka_key BINARY, kafka_value BINARY, topic STRING, kafka_partiti
               "kafka_offset BIGINT, kafka_timestamp TIMESTAMP_NTZ, timestamp_type INT")
 
 
-def read_archive(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
-    """A bounded read of an archived topic, from its earliest offset.
-
-    Decoding JSON is the costly step, and an archive stored as a few large
-    files scans in a few tasks. With ``spread``, such a scan is hash
-    partitioned on the record identity across the session's parallelism;
-    copies of a record then share a partition, so collapsing them later
-    needs no further shuffle. An archive of many files is left as it is.
-    """
-    df = spark.read.parquet(path).select(*RAW_COLUMNS)
-    if spread:
-        parallelism = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < parallelism:
-            df = df.repartition(parallelism, *RECORD_ID)
-    return df
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """A bounded read of an archived topic, from its earliest offset."""
+    return spark.read.parquet(path).select(*RAW_COLUMNS)
 
 
 def stream_archive(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
