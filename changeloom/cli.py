@@ -6,18 +6,19 @@
 
 Each job reads its topics from the earliest offset (Kafka, with its own
 consumer group per topic, or archived topic folders followed as files
-arrive), checkpoints under ``--checkpoint`` (default: inside the target's
-work folder) every ``--interval``, and resumes from that checkpoint when
-restarted. Credentials are taken from the environment at run time, never
-stored.
+arrive), checkpoints under ``--work`` every ``--interval``, and resumes from
+that checkpoint when restarted. Credentials for Kafka belong into Spark's own
+settings.
 """
 
 from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import SparkSession
+
 from changeloom.plans import feeds, streams
-from changeloom.sinks.olap import WritePolicy
+from changeloom.session import RECOMMENDED_CONF
 from changeloom.sources.topics import kafka_options, read_kafka, stream_archive
 from changeloom.streaming.replication import Trigger, start_mirror
 
@@ -39,38 +40,30 @@ def main(argv=None) -> None:
     parser.add_argument("--servers", help="Kafka bootstrap servers")
     parser.add_argument("--tables", help="folder of archived topics (for --source archive)")
     parser.add_argument("--target", required=True, help="target folder")
-    parser.add_argument("--checkpoint", help="checkpoint folder (default: <target>_checkpoint)")
+    parser.add_argument("--existing", help="Parquet table of the rows that a new MySQL mirror starts from")
+    parser.add_argument("--work", help="folder of the checkpoint, quarantine and join state (default: <target>_work)")
     parser.add_argument("--interval", default="1 second")
-    parser.add_argument("--buckets", type=int, default=256, help="hash buckets of keyed targets")
     args = parser.parse_args(argv)
 
-    from pyspark.sql import SparkSession
-    spark = SparkSession.builder.appName(f"changeloom-{args.job}").getOrCreate()
-    checkpoint = args.checkpoint or f"{args.target.rstrip('/')}_checkpoint"
+    builder = SparkSession.builder.appName(f"changeloom-{args.job}")
+    for setting, value in RECOMMENDED_CONF.items():
+        builder = builder.config(setting, value)
+    spark = builder.getOrCreate()
+    work = args.work or f"{args.target.rstrip('/')}_work"
     trigger = Trigger(interval=args.interval)
-    if args.job in ("mirror", "sqlserver-mirror", "history"):
-        which = "sqlserver" if args.job == "sqlserver-mirror" else "mysql"
-        spec = feeds.mirror_spec(TOPICS[which][0])
-        if args.job == "history":
-            target = streams.history_target(spark, args.target, buckets=args.buckets, create=True)
-            time_key, key_type = "topic_timestamp", None
-        else:
-            target = streams.sqlserver_target(spark, args.target, buckets=args.buckets, create=True)
-            time_key, key_type = None, None
-        q = start_mirror(_source(spark, args, which, f"changeloom-{args.job}"), spec, target, checkpoint,
-                         args.job, quarantine=f"{checkpoint}_quarantine", trigger=trigger,
-                         key_type=key_type, time_key=time_key)
+    if args.job == "join":
+        q = streams.start_join(_source(spark, args, "mysql", "changeloom-join-left"),
+                               _source(spark, args, "sqlserver", "changeloom-join-right"),
+                               args.target, work, "join_to_olap", trigger)
     else:
-        from changeloom.sinks.olap import write_folder_batch
-        from changeloom.streaming.join import join_stream
-        policy = WritePolicy(flush_interval=args.interval)
-        joined = join_stream(_source(spark, args, "mysql", "changeloom-join-left"),
-                             _source(spark, args, "sqlserver", "changeloom-join-right"),
-                             feeds.MYSQL_MEMBERS, feeds.mirror_spec(feeds.SQLSERVER_MEMBERS))
-        q = (joined.writeStream.queryName("join_to_olap").option("checkpointLocation", checkpoint)
-             .outputMode("append")
-             .foreachBatch(lambda b, i: write_folder_batch(b.where("op = '+'").drop("op"), args.target, i, policy))
-             .trigger(processingTime=policy.flush_interval).start())
+        which = "sqlserver" if args.job == "sqlserver-mirror" else "mysql"
+        target = {"mirror": lambda: streams.mysql_target(spark, args.target, args.existing),
+                  "sqlserver-mirror": lambda: streams.sqlserver_target(spark, args.target),
+                  "history": lambda: streams.history_target(spark, args.target)}[args.job]()
+        q = start_mirror(_source(spark, args, which, f"changeloom-{args.job}"), feeds.mirror_spec(TOPICS[which][0]),
+                         target, f"{work}/checkpoint", args.job, quarantine=f"{work}/quarantine", trigger=trigger,
+                         key_type="bigint" if args.job == "mirror" else None,
+                         time_key="topic_timestamp" if args.job == "history" else None)
     q.awaitTermination()
 
 

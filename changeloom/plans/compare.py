@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeloom.functions.changelog import WRITE_KINDS
 from changeloom.operators.materialize import latest_by_key
 from changeloom.plans import feeds
 from changeloom.plans.replication import mysql_current, sqlserver_current
@@ -46,14 +47,16 @@ def mirror_onto_target(target: DataFrame, log: DataFrame, declared=COMPARED,
     """A keyed target after applying a changelog (bounded form of the mirror job).
 
     Keys the log addresses take the last addressing row's decision: a write
-    sets the declared columns and keeps the undeclared ones of a row already
-    there; a removal drops the row. Keys the log never addresses are unchanged.
+    sets the declared columns, a removal drops the row. The undeclared columns
+    of a row already there last until it is first removed. Keys the log never
+    addresses are unchanged.
     """
-    decided = latest_by_key(log.withColumn("_w", F.lit(True)), ["id"], [*declared])
-    addressed = log.select(F.col("id").cast("long").alias("id")).distinct()
-    written = decided.withColumn("id", F.col("id").cast("long"))
+    written = latest_by_key(log, ["id"], [*declared]).withColumn("id", F.col("id").cast("long"))
+    removal = ~F.col("kind").isin(*WRITE_KINDS) & ~F.col("same_key_update")
+    addressed = log.groupBy(F.col("id").cast("long").alias("id")).agg(F.bool_or(removal).alias("removed"))
     kept = target.join(addressed, "id", "left_anti")
-    updated = written.join(target.select("id", *undeclared), "id", "left")
+    lasting = target.join(addressed.where("NOT removed"), "id", "left_semi")
+    updated = written.join(lasting.select("id", *undeclared), "id", "left")
     return kept.unionByName(updated.select(*kept.columns))
 
 

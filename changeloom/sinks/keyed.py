@@ -1,34 +1,24 @@
 """A keyed target table maintained by upserts and deletes.
 
-Rows live in Parquet, partitioned by a hash bucket of the key. Each row keeps
-``_seq``, the log position of the change that last wrote or removed it, and
-removed keys stay as ``_deleted`` markers. A merge:
-
-1. compacts the incoming changes to the last one per key (a map-side
-   combined aggregation),
-2. reads only the buckets those keys hash to,
-3. keeps, per key, whichever of the stored row and the change is later in
-   the log — so a replayed batch or a late copy of an old record changes
-   nothing, which makes every merge safe to repeat,
-4. materialises the result through the session's reliable checkpoint folder
-   and overwrites exactly the touched buckets (dynamic partition overwrite).
-
-An update sets the declared value columns in place and keeps the other
-columns of a live row (``extra``), like ``UPDATE ... SET`` on a database
-table; a removal drops them.
+Every micro-batch adds its changes as a folder of its own, which a replay of
+that batch replaces; nothing else is ever rewritten, so a write that fails
+halfway loses no row. Reading takes the latest change per key over the
+starting rows and all batches. From time to time the rows so far are written
+to a new folder, and readers go on from there. Older folders are no longer
+read to build the table and may be removed by whoever looks after the storage.
+
+An update sets the declared value columns and keeps the other columns
+(``extra``) of a row that was there from the start, like ``UPDATE ... SET`` on
+a database table; a removal drops them for good.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.session import checkpoint_root
-
-BUCKET = "_bucket"
-
 # Log position of a change: offset, before (0) or after (1) image, partition.
 SEQ_TYPE = "struct<kafka_offset: bigint, image_seq: int, kafka_partition: int>"
 
@@ -37,94 +27,69 @@ class KeyedTable:
     """A keyed table at ``path`` whose rows have the DDL ``schema``.
 
     ``keys`` identify a row, ``values`` are set by changes and ``extra``
-    columns belong to the table alone (kept on update). ``buckets`` should
-    grow with the table: a merge rewrites only the buckets its keys touch.
+    columns belong to the table alone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str], values: list[str],
-                 extra: list[str] = (), buckets: int = 16, name: str | None = None, seq_type: str = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], values: Sequence[str],
+                 extra: Sequence[str] = (), seq_type: str = SEQ_TYPE, compact_every: int = 1000):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = schema
-        self.keys = list(keys)
-        self.values = list(values)
-        self.extra = list(extra)
-        self.buckets = buckets
-        self.name = name
-        self.seq_type = seq_type or SEQ_TYPE
-
-    def _stored_schema(self) -> str:
-        return f"{self.schema}, _seq {self.seq_type}, _deleted BOOLEAN, {BUCKET} INT"
+        self.schema = f"{schema}, _seq {seq_type}, _deleted BOOLEAN"
+        self.keys, self.values, self.extra = list(keys), list(values), list(extra)
+        self.compact_every = compact_every
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def exists(self) -> bool:
+    def _compacted(self) -> int | None:
+        """The last batch in the newest finished rows folder; None if there is no table yet."""
         jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        finished = jvm.org.apache.hadoop.fs.Path(f"{self.path}/rows/upto=*/_SUCCESS")
+        found = finished.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(finished)
+        return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found or []), default=None)
 
     def initialize(self, rows: DataFrame | None = None) -> None:
-        """Create the table from existing rows (or empty); they order before every change."""
-        if rows is None:
-            rows = self.spark.createDataFrame([], self.schema)
-        staged = rows.select(*self.keys, *self.values, *self.extra,
-                             F.lit(None).cast(self.seq_type).alias("_seq"), F.lit(False).alias("_deleted"))
-        (staged.withColumn(BUCKET, self._bucket()).repartition(BUCKET).write.mode("overwrite")
-         .partitionBy(BUCKET).parquet(self.path))
-
-    def read_all(self) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        """Create the table from existing rows, or empty; a table that is there already stays as it is."""
+        if self._compacted() is not None:
+            return
+        nothing = self.spark.createDataFrame([], self.schema)
+        nothing.write.mode("overwrite").parquet(f"{self.path}/changes/batch=-1")
+        start = nothing if rows is None else nothing.unionByName(rows, allowMissingColumns=True).fillna(
+            False, ["_deleted"])
+        start.write.mode("overwrite").parquet(f"{self.path}/rows/upto=-1")
+
+    def changes(self, before: int | None = None) -> DataFrame:
+        """All changes as they came, with their ``batch``; only those before a batch if it is given."""
+        found = self.spark.read.schema(f"{self.schema}, batch BIGINT").parquet(f"{self.path}/changes")
+        return found if before is None else found.where(F.col("batch") < before)
+
+    def state(self, before: int | None = None) -> DataFrame:
+        """The last row of every key with its ``_seq``; removed keys are marked ``_deleted``."""
+        upto = self._compacted()
+        rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/rows/upto={upto}")
+        later = self.changes(before).where(F.col("batch") > upto).drop("batch")
+        # Starting rows have no position and so order before every change.
+        last = F.max_by(F.struct(*self.values, "_seq", "_deleted"), F.struct("_seq")).alias("_last")
+        # Only starting rows fill the extra columns, and NULLs order first.
+        kept = [F.max(F.struct(*self.extra)).alias("_extra")] if self.extra else []
+        found = rows.unionByName(later).groupBy(*self.keys).agg(last, F.bool_or("_deleted").alias("_removed"), *kept)
+        return found.select(*self.keys, *(F.col(f"_last.{c}") for c in self.values),
+                            *(F.when(~F.col("_removed"), F.col(f"_extra.{c}")).alias(c) for c in self.extra),
+                            "_last._seq", "_last._deleted")
 
     def read(self) -> DataFrame:
         """Live rows: keys, values and extra columns."""
-        return self.read_all().where(~F.col("_deleted")).select(*self.keys, *self.values, *self.extra)
-
-    def merge(self, changes: DataFrame) -> None:
-        """Apply changes: ``keys``, ``values``, ``_seq`` (orderable) and ``_deleted``."""
-        checkpoint_root(self.spark)
-        packed = F.struct(*[F.col(v) for v in self.values], F.col("_seq"), F.col("_deleted"))
-        compact = (changes.groupBy(*self.keys).agg(F.max_by(packed, F.col("_seq")).alias("_n"))
-                   .withColumn(BUCKET, self._bucket()))
-        compact = compact.persist()
-        try:
-            # At most ``buckets`` small integers reach the driver.
-            touched = [r[0] for r in compact.select(BUCKET).distinct().collect()]
-            if touched:
-                self._merge_buckets(compact, touched)
-        finally:
-            compact.unpersist()
-
-    def _merge_buckets(self, compact: DataFrame, touched: list[int]) -> None:
-        stored = (self.read_all().where(F.col(BUCKET).isin(touched))
-                  .select(*self.keys, F.struct(*[F.col(c) for c in [*self.values, *self.extra, "_seq", "_deleted"]])
-                          .alias("_c"), BUCKET))
-        j = stored.join(compact, [*self.keys, BUCKET], "full_outer")
-        newer = F.col("_n").isNotNull() & (F.col("_c").isNull() | F.col("_c._seq").isNull()
-                                           | (F.col("_n._seq") > F.col("_c._seq")))
-        keep_extra = F.col("_c").isNotNull() & ~F.col("_c._deleted") & ~F.col("_n._deleted")
-        cols = [*[F.col(k) for k in self.keys],
-                *[F.when(newer, F.col(f"_n.{v}")).otherwise(F.col(f"_c.{v}")).alias(v) for v in self.values],
-                *[F.when(newer, F.when(keep_extra, F.col(f"_c.{e}"))).otherwise(F.col(f"_c.{e}")).alias(e)
-                  for e in self.extra],
-                F.when(newer, F.col("_n._seq")).otherwise(F.col("_c._seq")).alias("_seq"),
-                F.when(newer, F.col("_n._deleted")).otherwise(F.col("_c._deleted")).alias("_deleted"),
-                F.col(BUCKET)]
-        merged = j.select(*cols).checkpoint()
-        (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
-
-
-def local_path(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if path.startswith("/"):
-        return path
-    return None
-
-
-def ensure_dir(path: str) -> None:
-    p = local_path(path)
-    if p:
-        os.makedirs(p, exist_ok=True)
+        return self.state().where(~F.col("_deleted")).select(*self.keys, *self.values, *self.extra)
+
+    def merge(self, changes: DataFrame, batch_id: int) -> None:
+        """Add a batch of changes: ``keys``, ``values``, ``_seq`` (orderable) and ``_deleted``.
+
+        A change may come more than once. An update in place must not also
+        come as a removal, which would drop the extra columns.
+        """
+        if batch_id and batch_id % self.compact_every == 0:
+            self.compact(batch_id - 1)
+        changes.select(*self.keys, *self.values, "_seq", "_deleted").write.mode("overwrite").parquet(
+            f"{self.path}/changes/batch={batch_id}")
+
+    def compact(self, upto: int) -> None:
+        """Write the rows as of a finished batch to a folder that reading then starts from."""
+        if self._compacted() < upto:
+            self.state(upto + 1).write.mode("overwrite").parquet(f"{self.path}/rows/upto={upto}")

@@ -52,9 +52,11 @@ def folder_and_filter(spark: SparkSession, path: str) -> tuple[str, str | None]:
 
 
 def kafka_options(topic: str, bootstrap_servers: str, group_id: str | None = None,
-                  starting_offsets: str = "earliest") -> dict[str, str]:
+                  starting_offsets: str = "earliest", records_per_batch: int = 5_000_000) -> dict[str, str]:
     """Kafka source options for a change topic read from its earliest offset.
 
+    A long backlog is read over several micro-batches of ``records_per_batch``.
+
     Progress lives in the streaming checkpoint, so the consumer group only
     names the reader (``groupIdPrefix``); each source of a job gets its own.
     """
@@ -63,6 +65,7 @@ def kafka_options(topic: str, bootstrap_servers: str, group_id: str | None = Non
         "kafka.bootstrap.servers": bootstrap_servers,
         "startingOffsets": starting_offsets,
         "failOnDataLoss": "true",
+        "maxOffsetsPerTrigger": str(records_per_batch),
         "includeHeaders": "false",
     }
     if group_id:

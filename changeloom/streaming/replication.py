@@ -6,12 +6,11 @@ micro-batch, inside ``foreachBatch``:
 
 * quarantines invalid records into ``<quarantine>/batch=<id>`` (overwritten on
   replay, so never doubled),
-* expands the valid ones into a changelog and merges it into the keyed target.
+* expands the valid ones into a changelog and adds it to the keyed target.
 
 Progress is in the checkpoint location, so a restart resumes after the last
-committed batch. A batch that failed mid-write is replayed; the keyed merge
-ignores changes the target already holds, so the replay changes nothing that
-was already applied and applies the rest.
+committed batch. A batch that failed mid-write is replayed and replaces what
+it had written.
 """
 
 from __future__ import annotations
@@ -50,7 +49,8 @@ def write_quarantine(decoded: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _changes(log: DataFrame, key_cols: list[str], value_cols: list[str]) -> DataFrame:
-    return log.select(*key_cols, *value_cols,
+    # The write of an update in place says all that its retraction does.
+    return log.where(~F.col("same_key_update")).select(*key_cols, *value_cols,
                       F.struct("kafka_offset", "image_seq", "kafka_partition").alias("_seq"),
                       (~F.col("kind").isin(*WRITE_KINDS)).alias("_deleted"))
 
@@ -73,7 +73,7 @@ def mirror_batch(spec: FeedSpec, target: KeyedTable, quarantine: str | None, key
                 log = log.withColumn(spec.key, F.col(spec.key).cast(key_type))
             if time_key:
                 log = log.withColumnRenamed("source_time", time_key)
-            target.merge(_changes(log, target.keys, target.values))
+            target.merge(_changes(log, target.keys, target.values), batch_id)
         finally:
             batch.unpersist()
     return apply
