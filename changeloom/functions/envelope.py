@@ -37,6 +37,11 @@ OPS = ("c", "r", "u", "d")
 _WRAPPED = "schema STRUCT<type: STRING>, payload VARIANT, _corrupt_record STRING"
 _UNWRAPPED = "payload VARIANT, _corrupt_record STRING"
 
+#: Short names of the rules, by how the reason for a rejection reads.
+REASON_CODES = {
+    "malformed JSON": "not_json", "no %": "no_wrapper", "unknown op": "bad_op", "missing % image": "missing_image",
+    "%.id is not an INT": "bad_id", "source.ts_ms %": "bad_source_time", "%": "bad_field"}
+
 
 def _path(*names: str) -> str:
     return "$" + "".join(f"['{n}']" for n in names)
@@ -71,18 +76,24 @@ def _field_ok(variant: str, image: str, col) -> SparkColumn:
     return _absent_or_null(variant, image, col.name) | (_json_type(variant, image, col.name) == "STRING")
 
 
-def _image_reason(variant: str, image: str, spec: FeedSpec) -> SparkColumn:
-    """Why a required image is unusable, or NULL when it is fine."""
-    checks = [(_absent_or_null(variant, image), F.lit(f"missing {image} image")),
-              (~_int_ok(variant, image, spec.key), F.lit(f"{image}.{spec.key} is not an INT"))]
+def _not_object(variant: str, *names: str) -> SparkColumn:
+    return ~F.coalesce(_json_type(variant, *names).startswith("OBJECT"), F.lit(False))
+
+
+def _image_reasons(variant: str, needed: dict[str, SparkColumn], spec: FeedSpec) -> SparkColumn:
+    """The first rule that a required image breaks, or NULL; each rule is applied to both images before the next."""
+    def broken(rule, reason: str) -> list[SparkColumn]:
+        return [F.when(needs & rule(image), F.lit(reason.format(image))) for image, needs in needed.items()]
+
+    checks = broken(lambda image: ~F.coalesce(_int_ok(variant, image, spec.key), F.lit(False))
+                    & _not_object(variant, image), "missing {} image")
+    checks += broken(lambda image: ~F.coalesce(_int_ok(variant, image, spec.key), F.lit(False)),
+                     f"{{}}.{spec.key} is not an INT")
     for col in spec.columns:
         if col.name != spec.key:
-            checks.append((~_field_ok(variant, image, col),
-                           F.lit(f"{image}.{col.name} is not {'an INT' if col.type == 'INT' else 'a string'}")))
-    expr = None
-    for cond, reason in checks:
-        expr = F.when(cond, reason) if expr is None else expr.when(cond, reason)
-    return expr
+            checks += broken(lambda image, col=col: ~_field_ok(variant, image, col),
+                             f"{{}}.{col.name} is not {'an INT' if col.type == 'INT' else 'a string'}")
+    return F.coalesce(*checks)
 
 
 def _image(variant: str, image: str, spec: FeedSpec) -> SparkColumn:
@@ -121,11 +132,10 @@ def decode(raw: DataFrame, spec: FeedSpec, keep_payload: bool = False) -> DataFr
         F.when(F.col("kafka_value").isNull(), F.lit(None))
         .when(~parsed, F.lit("malformed JSON"))
         .when(~F.coalesce(has_wrapper, F.lit(False)), F.lit("no schema wrapper"))
-        .when(_absent_or_null(p), F.lit("no payload object"))
+        .when(_absent_or_null(p) | (op.isNull() & _not_object(p)), F.lit("no payload object"))
         .when(op.isNull() | ~op.isin(*OPS), F.lit("unknown op"))
         .otherwise(F.coalesce(
-            F.when(needs_before, _image_reason(p, "before", spec)),
-            F.when(needs_after, _image_reason(p, "after", spec)),
+            _image_reasons(p, {"before": needs_before, "after": needs_after}, spec),
             F.when(~(_json_type(p, "source", "ts_ms") == "BIGINT")
                    | _typed(p, "bigint", "source", "ts_ms").isNull(),
                    F.lit("source.ts_ms is not an integer")),
@@ -161,6 +171,11 @@ def invalid(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("kafka_value").isNotNull() & F.col("reason").isNotNull())
 
 
+def reason_code(reason: SparkColumn) -> SparkColumn:
+    """The short name of the rule behind a ``reason``."""
+    return F.coalesce(*(F.when(reason.like(text), F.lit(code)) for text, code in REASON_CODES.items()))
+
+
 def utc_millis_to_ntz(ms: SparkColumn) -> SparkColumn:
     """Epoch milliseconds as UTC wall time, independent of the session zone."""
     return F.timestamp_add("MILLISECOND", ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.functions.envelope import invalid, valid
+from changeloom.functions.envelope import HOUR_MS, invalid, reason_code, truncate_ntz, valid
 from changeloom.plans import feeds
 from changeloom.sources.topics import RECORD_ID, distinct_records
 
@@ -41,13 +41,13 @@ def cdc_decode_envelope(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quarantined(spark: SparkSession, tables: str) -> DataFrame:
-    """Malformed records of both member topics with the first rule they fail."""
+    """Malformed records of both member topics with the first rule they fail and their broker time."""
     parts = []
     for archive, feed in ((feeds.MYSQL_ARCHIVE, feeds.MYSQL_MEMBERS),
                           (feeds.SQLSERVER_ARCHIVE, feeds.SQLSERVER_MEMBERS)):
         spec = feeds.mirror_spec(feed)
         parts.append(invalid(feeds.decoded(spark, tables, archive, spec))
-                     .select("topic", "kafka_partition", "kafka_offset", "kafka_value", "reason"))
+                     .select("topic", "kafka_partition", "kafka_offset", "kafka_value", "reason", "kafka_timestamp"))
     out = parts[0].unionByName(parts[1])
     return out.dropDuplicates(RECORD_ID)
 
@@ -64,10 +64,17 @@ def cdc_quarantine(spark: SparkSession, tables: str, out: str | None = None) ->
     """Write the quarantined records of both topics to their own table and read it back."""
     from changeloom.session import new_work_dir
     out = out or f"{new_work_dir(spark, 'quarantine')}/records"
-    quarantined(spark, tables).write.mode("overwrite").parquet(out)
+    quarantined(spark, tables).drop("kafka_timestamp").write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
+def quarantine_reason_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Invalid records per topic, partition, hour of broker time and rule, to alert on faulty encoders."""
+    found = quarantined(spark, tables)
+    return found.groupBy("topic", "kafka_partition", truncate_ntz(F.col("kafka_timestamp"), HOUR_MS).alias("hour_start"),
+                         reason_code(F.col("reason")).alias("reason")).agg(F.count("*").alias("records"))
+
+
 def compacted(raw: DataFrame) -> DataFrame:
     """Key-based log compaction: the latest record per partition and key.
 

@@ -18,6 +18,9 @@ from changeloom.session import new_work_dir
 # The instant the point-in-time reports rebuild tables at, UTC wall time.
 AS_OF_DEFAULT = dt.datetime(2024, 3, 7, 12, 0, 0)
 
+# Files that the rows of one day are spread over at most.
+FILES_PER_DAY = 64
+
 
 def _mysql_log(spark: SparkSession, tables: str, distinct: bool = False) -> DataFrame:
     spec = feeds.mirror_spec(feeds.MYSQL_MEMBERS)
@@ -97,32 +100,56 @@ def snapshot_spans(spark: SparkSession, tables: str, archive: str, offset_span:
     return deciding_spans(log, ["id"], offset_span=offset_span)
 
 
-def daily_snapshot_rows(spark: SparkSession, tables: str, offset_span: int | None = None) -> DataFrame:
-    """The MySQL member table at the end of every UTC day of the feed's source time."""
+def _daily_spans(spark: SparkSession, tables: str, offset_span: int | None = None) -> DataFrame:
+    """Member rows with the first and last day (``start``, ``end``) at whose end they were live.
+
+    ``last_day`` is the last day of the feed. Spans of one id share no day.
+    """
     spans = snapshot_spans(spark, tables, feeds.MYSQL_ARCHIVE, offset_span)
-    # The feed's day range: one aggregated row, two dates.
-    bounds = spans.agg(F.to_date(F.max("source_time")).alias("last_day")).first()
-    if bounds is None or bounds["last_day"] is None:
-        return spark.createDataFrame([], "day DATE, id INT, uid INT, name STRING, age INT")
-    last_day = F.lit(bounds["last_day"])
-    live = spans.where("is_live")
-    start = F.to_date("decides_from")
+    # The feed's last day: one aggregated row.
+    last_day = F.lit(spans.agg(F.to_date(F.max("source_time"))).first()[0]).cast("date")
     # Day D's end instant D 23:59:59.999 is before ``until`` exactly when D <= date(until - 1 day).
     end = F.coalesce(F.to_date(utc_millis_to_ntz(ntz_millis(F.col("decides_until")) - F.lit(86_400_000))), last_day)
-    end = F.least(end, last_day)
-    days = live.where(start <= end).select(F.explode(F.sequence(start, end)).alias("day"),
-                                           "id", "uid", "name", "age")
-    return days
+    return spans.where("is_live").select(
+        "id", "uid", "name", "age", F.to_date("decides_from").alias("start"), F.least(end, last_day).alias("end"),
+        last_day.alias("last_day")).where("start <= end")
+
+
+def daily_snapshot_rows(spark: SparkSession, tables: str, offset_span: int | None = None) -> DataFrame:
+    """The MySQL member table at the end of every UTC day of the feed's source time."""
+    return _daily_spans(spark, tables, offset_span).select(
+        F.explode(F.sequence("start", "end")).alias("day"), "id", "uid", "name", "age")
+
+
+def _by_day(rows: DataFrame, out: str) -> DataFrame:
+    """Write one folder per day, replacing the days that are there, and read all back."""
+    # A day is spread over several tasks, by id.
+    part = F.pmod(F.xxhash64("id"), F.lit(FILES_PER_DAY))
+    (rows.repartition("day", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(out))
+    return rows.sparkSession.read.schema(rows.schema).parquet(out).select(rows.columns)
 
 
 def daily_snapshots(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Write one folder per day (replacing that day's folder on rerun) and read them back."""
-    out = out or new_work_dir(spark, "daily_snapshots")
-    rows = daily_snapshot_rows(spark, tables)
-    (rows.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(out))
-    back = spark.read.parquet(out)
-    return back.select(F.col("day").cast("date"), "id", "uid", "name", "age")
+    return _by_day(daily_snapshot_rows(spark, tables), out or new_work_dir(spark, "daily_snapshots"))
+
+
+def daily_delta_export(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Each day's net inserts, updates and deletes of the MySQL member table, one folder per day.
+
+    Only days on which a span starts, or the day after one ends, can differ
+    from the day before.
+    """
+    row, nothing = F.struct("uid", "name", "age"), F.lit(None).cast("struct<uid: int, name: string, age: int>")
+    spans = _daily_spans(spark, tables)
+    starts = spans.select(F.col("start").alias("day"), "id", row.alias("new"), nothing.alias("old"))
+    ends = spans.where("end < last_day").select(F.date_add("end", 1).alias("day"), "id", nothing.alias("new"), row.alias("old"))
+    days = starts.unionByName(ends).groupBy("day", "id").agg(
+        F.any_value("new", F.lit(True)).alias("new"), F.any_value("old", F.lit(True)).alias("old"))
+    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    deltas = days.where(~F.col("new").eqNullSafe(F.col("old"))).select("day", "id", change.alias("change"), "new.*")
+    return _by_day(deltas, out or new_work_dir(spark, "daily_delta_export"))
 
 
 def live_row_count_timeline(spark: SparkSession, tables: str, offset_span: int | None = None) -> DataFrame:
