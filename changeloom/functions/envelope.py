@@ -34,8 +34,8 @@ from changeloom.spec import SPARK_TYPES, FeedSpec
 
 OPS = ("c", "r", "u", "d")
 
-_WRAPPED = "schema STRUCT<type: STRING>, payload VARIANT, _corrupt_record STRING"
-_UNWRAPPED = "payload VARIANT, _corrupt_record STRING"
+_WRAPPED = "schema STRUCT<type: STRING>, payload VARIANT"
+_UNWRAPPED = "payload VARIANT"
 
 #: Short names of the rules, by how the reason for a rejection reads.
 REASON_CODES = {
@@ -112,13 +112,14 @@ def decode(raw: DataFrame, spec: FeedSpec, keep_payload: bool = False) -> DataFr
     ``source_file``, ``source_pos``, ``source_row``; ``reason`` (NULL when valid)
     and ``valid``.
     """
-    env = F.from_json(F.col("kafka_value").cast("string"),
-                      _WRAPPED if spec.schema_include else _UNWRAPPED,
-                      {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    # Read as the only element of an array, a value followed by other text does not parse.
+    one = F.from_json(F.concat(F.lit("["), F.col("kafka_value").cast("string"), F.lit("]")),
+                      f"ARRAY<STRUCT<{_WRAPPED if spec.schema_include else _UNWRAPPED}>>", {"allowSingleQuotes": "false"})
     # Parse through a one-row generator: filters on columns derived from the
     # parse are then evaluated above it instead of being pushed down with the
     # parse inlined into every use, so each record is parsed once.
-    df = raw.select("*", F.inline(F.array(F.struct(env.alias("_env")))))
+    df = raw.select("*", F.inline(F.array(F.struct(one.alias("_one")))))
+    df = df.withColumn("_env", F.when(F.size("_one") == 1, F.get("_one", F.lit(0))))
     p = "_env.payload"
     op = F.expr(f"try_variant_get({p}, '$.op', 'string')")
     needs_after = op.isin("c", "r", "u")
@@ -126,7 +127,7 @@ def decode(raw: DataFrame, spec: FeedSpec, keep_payload: bool = False) -> DataFr
     # The key counts, whatever its value; only a NULL leaves open whether it is there.
     has_wrapper = F.col("_env.schema").isNotNull() | F.array_contains(
         F.json_object_keys(F.col("kafka_value").cast("string")), "schema") if spec.schema_include else F.lit(True)
-    parsed = F.col("_env").isNotNull() & F.col("_env._corrupt_record").isNull()
+    parsed = F.col("_env").isNotNull()
 
     reason = (
         F.when(F.col("kafka_value").isNull(), F.lit(None))
