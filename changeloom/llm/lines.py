@@ -10,7 +10,7 @@ share such a half with another line need their variants listed.
 Defined results for odd input: a NULL text has no lines. Lines of fewer words
 than ``least_words`` are left alone, because one word is too much of them.
 A line goes if any earlier line is close to it, whether or not that one stays.
-Rows that share an id count as one document.
+Rows that share an id count as one document; rows without an id keep all lines.
 """
 
 from __future__ import annotations

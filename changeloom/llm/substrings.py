@@ -8,7 +8,8 @@ word runs of doubling length tells exactly which windows are equal. Buckets
 that only one document fills are never sent.
 
 Defined results for odd input: NULL texts have no words; texts shorter than a
-window stay whole; rows that share an id do not take passages from each other.
+window stay whole; rows that share an id do not take passages from each other;
+rows without an id stay whole and take nothing from others.
 """
 
 from __future__ import annotations
@@ -129,7 +130,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str, window
         yield key, doc_id, zstandard.compress(b" ".join(text.split()), 3)
 
     def cut(key: bytes, doc_id: int, packed: bytes) -> Iterator[tuple]:
-        for bucket, start, end in stretches(zstandard.decompress(packed).split(), window):
+        words = zstandard.decompress(packed).split() if doc_id is not None else []
+        for bucket, start, end in stretches(words, window):
             yield key, doc_id, bucket, start, end
 
     def pieces_of(key: bytes, doc_id: int, packed: bytes, wanted: list[dict]) -> Iterator[tuple]:

@@ -77,8 +77,9 @@ def _steps(calls: DataFrame) -> DataFrame:
 
 def _first(rows: DataFrame, order: list[str]) -> DataFrame:
     """``rows`` with ``again``: whether an earlier row has the same conversation and id."""
-    at = F.struct(*order, F.xxhash64(F.struct("*")).alias("tie"))
-    rows = rows.withColumn("at", at)
+    # Rows that are equal in every column differ in the number they are written with.
+    tie = F.xxhash64(F.struct("*")).alias("tie"), F.monotonically_increasing_id().alias("copy")
+    rows = stored(rows.withColumn("at", F.struct(*order, *tie)), "numbered-calls")
     first = rows.groupBy("conv", "id").agg(F.min("at").alias("first"))
     return rows.join(first, ["conv", "id"]).withColumn("again", ~F.col("at").eqNullSafe(F.col("first"))).drop("at", "first")
 
@@ -96,11 +97,12 @@ def link_tool_calls(messages: DataFrame, calls: DataFrame, results: DataFrame, s
     calls = _first(calls.select(conv, F.coalesce("call_id", F.lit("")).alias("id"), "turn", "name", "arguments", "after"), ["turn"])
     results = _first(results.select(conv, F.coalesce("call_id", F.lit("")).alias("id"), F.col("turn").alias("result_turn"),
                                     F.col("text").alias("result")), ["result_turn"])
-    ordered = stored(_steps(stored(calls.where("NOT again"), "calls")), "ordered-calls")
-    linked = ordered.join(results.where("NOT again").hint("shuffle_hash"), ["conv", "id"], "full")
+    ordered = stored(_steps(stored(calls.where("NOT again"), "calls")).withColumn("called", F.lit(True)), "ordered-calls")
+    answers = results.where("NOT again").withColumn("answered", F.lit(True))
+    linked = ordered.join(answers.hint("shuffle_hash"), ["conv", "id"], "full")
     fault = argument_fault(F.col("name"), F.col("arguments"), schemas)
-    status = (F.when(F.col("turn").isNull() & F.col("name").isNull(), "orphan").when(F.col("step").isNull(), "unordered")
-              .when(fault.isNotNull(), fault).when(F.col("result_turn").isNull(), "no_result").otherwise("ok"))
+    status = (F.when(F.col("called").isNull(), "orphan").when(F.col("step").isNull(), "unordered")
+              .when(fault.isNotNull(), fault).when(F.col("answered").isNull(), "no_result").otherwise("ok"))
     # Parsing and writing again sorts the keys of the arguments.
     arguments = F.coalesce(F.to_json(F.try_parse_json("arguments")), F.to_json(F.struct(F.col("arguments").alias("invalid"))))
 
@@ -111,9 +113,8 @@ def link_tool_calls(messages: DataFrame, calls: DataFrame, results: DataFrame, s
         arguments=arguments, id=F.col("id"), name=F.col("name"), role=F.lit("assistant")).alias("json"))
     result = F.struct(F.lit("result").alias("part"), written(
         content=F.col("result"), id=F.col("id"), role=F.lit("tool")).alias("json"))
-    called, answered = F.col("name").isNotNull() | F.col("turn").isNotNull(), F.col("result_turn").isNotNull() | F.col("result").isNotNull()
     both = linked.select("conv.conv_id", F.coalesce("turn", "result_turn").alias("turn"), F.coalesce("step", F.lit(0)).alias("step"),
-                         status.alias("status"), F.explode(F.array_compact(F.array(F.when(called, call), F.when(answered, result)))).alias("x"))
+                         status.alias("status"), F.explode(F.array_compact(F.array(F.when(F.col("called"), call), F.when(F.col("answered"), result)))).alias("x"))
     again = calls.where("again").select("conv.conv_id", "turn", F.lit(0).alias("step"), F.lit("repeated").alias("status"), call.alias("x"))
     late = results.where("again").select("conv.conv_id", F.col("result_turn").alias("turn"), F.lit(0).alias("step"),
                                          F.lit("repeated").alias("status"), result.alias("x"))

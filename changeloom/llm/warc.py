@@ -11,7 +11,7 @@ and keeps the candidates that the chain of true record boundaries reaches.
 
 Defined results for odd input: a NULL page is an empty payload, a NULL address
 is left out of the record, and line ends inside an address are removed. Pages
-that share an id are written one by one.
+that share an id are written one by one; those without one are responses.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str, url_col: str, paylo
                     F.lit("\r\n\r\n"))
     block = F.when(revisit, http).otherwise(F.concat(http, "payload"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
-    uri = lambda of: F.concat(F.lit(f"<{ID_PREFIX}"), of, F.lit(">"))
+    uri = lambda of: F.concat(F.lit(f"<{ID_PREFIX}"), F.coalesce(of.cast("string"), F.lit("")), F.lit(">"))
     record = F.concat(
         F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", uri(F.col("id"))), line("WARC-Date", F.lit(date)),
@@ -109,7 +109,7 @@ def _record(data: bytes, start: int, end: int) -> tuple:
     kind = fields["WARC-Type"]
     if kind == "response" and (size, digest) != (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()):
         raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-    name = lambda uri: uri and uri.strip("<>").removeprefix(ID_PREFIX)
+    name = lambda uri: uri and (uri.strip("<>").removeprefix(ID_PREFIX) or None)
     return (name(fields["WARC-Record-ID"]), fields.get("WARC-Target-URI"), kind, name(fields.get("WARC-Refers-To")),
             digest, size, payload if kind == "response" else None)
 
