@@ -13,10 +13,11 @@ be answered with a range condition instead of a replay per point.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeloom.functions.changelog import WRITE_KINDS
+from changeloom.functions.envelope import HOUR_MS, ntz_millis, utc_millis_to_ntz
 from changeloom.operators.ordered import Carry, carry, offset_chunk
 
 
@@ -40,3 +41,31 @@ def live_at(spans: DataFrame, at_col: F.Column) -> F.Column:
     """Condition: the row decides its key at instant ``at_col`` and leaves it present."""
     return (F.col("is_live") & (F.col("decides_from") <= at_col)
             & (F.col("decides_until").isNull() | (at_col < F.col("decides_until"))))
+
+
+def hour_steps(spans: DataFrame) -> DataFrame:
+    """``topic``, ``hour`` (since the epoch) and ``step``: how many more rows are live at its end than an hour before.
+
+    Every hour with a change has a row. Steps of different keys add up.
+    """
+    hour = F.lit(HOUR_MS)
+    first = F.floor(ntz_millis(F.col("decides_from")) / hour)
+    # Hour H counts the row while its last instant is before ``until``, that is up to the hour before it.
+    past = F.floor(ntz_millis(F.col("decides_until")) / hour)
+    counts = F.col("is_live") & (past.isNull() | (first < past))
+    steps = F.array(F.struct(first.alias("hour"), F.when(counts, 1).otherwise(0).alias("step")),
+                    F.when(counts & past.isNotNull(), F.struct(past.alias("hour"), F.lit(-1).alias("step"))))
+    return spans.select("topic", F.inline(F.array_compact(steps))).groupBy("topic", "hour").agg(F.sum("step").alias("step"))
+
+
+def live_per_hour(steps: DataFrame) -> DataFrame:
+    """``topic``, ``hour_start`` and ``live_rows`` for every hour from a topic's first step to its last.
+
+    The running sum is over hours, of which even a long feed has few.
+    """
+    per_hour = steps.groupBy("topic", "hour").agg(F.sum("step").alias("step"))
+    hours = per_hour.groupBy("topic").agg(F.explode(F.sequence(F.min("hour"), F.max("hour"))).alias("hour"))
+    so_far = Window.partitionBy("topic").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    return hours.join(per_hour, ["topic", "hour"], "left").select(
+        "topic", utc_millis_to_ntz(F.col("hour") * F.lit(HOUR_MS)).alias("hour_start"),
+        F.sum(F.coalesce("step", F.lit(0))).over(so_far).alias("live_rows"))

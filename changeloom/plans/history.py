@@ -11,7 +11,7 @@ from changeloom.functions.changelog import WRITE_KINDS
 from changeloom.functions.envelope import HOUR_MS, ntz_millis, utc_millis_to_ntz
 from changeloom.operators.materialize import as_of, latest_by_key, log_order
 from changeloom.operators.ordered import Carry, carry, offset_chunk
-from changeloom.operators.timeline import deciding_spans
+from changeloom.operators.timeline import deciding_spans, hour_steps, live_per_hour
 from changeloom.plans import feeds
 from changeloom.session import new_work_dir
 
@@ -153,35 +153,10 @@ def daily_delta_export(spark: SparkSession, tables: str, out: str | None = None)
 
 
 def live_row_count_timeline(spark: SparkSession, tables: str, offset_span: int | None = None) -> DataFrame:
-    """Live member rows at the end of every hour of source time, per topic.
-
-    Each live deciding span adds +1 at its first counted hour and -1 after its
-    last; a running sum over the (small) hour grid of each topic gives the
-    count. Hours are whole UTC hours, computed on epoch milliseconds.
-    """
-    parts = []
-    for archive in (feeds.MYSQL_ARCHIVE, feeds.SQLSERVER_ARCHIVE):
-        spans = snapshot_spans(spark, tables, archive, offset_span)
-        hour = F.lit(HOUR_MS)
-        first_h = F.floor(ntz_millis(F.col("decides_from")) / hour)
-        # Hour H counts the row while H's last instant is before ``until``:
-        # H <= floor((until - 1 hour) / 1 hour).
-        last_h = F.floor((ntz_millis(F.col("decides_until")) - hour) / hour)
-        live = spans.where("is_live").select("topic", first_h.cast("long").alias("h0"), last_h.cast("long").alias("h1"))
-        live = live.where(F.col("h1").isNull() | (F.col("h0") <= F.col("h1")))
-        deltas = live.select("topic", F.col("h0").alias("h"), F.lit(1).alias("d")).unionByName(
-            live.where(F.col("h1").isNotNull()).select("topic", (F.col("h1") + 1).alias("h"), F.lit(-1).alias("d")))
-        per_hour = deltas.groupBy("topic", "h").agg(F.sum("d").alias("d"))
-        bounds = spans.groupBy("topic").agg(
-            F.floor(ntz_millis(F.min("source_time")) / hour).cast("long").alias("lo"),
-            F.floor(ntz_millis(F.max("source_time")) / hour).cast("long").alias("hi"))
-        hours = bounds.select("topic", F.explode(F.sequence("lo", "hi")).alias("h"))
-        # The hour grid is one row per hour of the feed; deltas past its end are never reached.
-        grid = hours.join(per_hour, ["topic", "h"], "left")
-        w = Window.partitionBy("topic").orderBy("h").rowsBetween(Window.unboundedPreceding, 0)
-        parts.append(grid.select("topic", utc_millis_to_ntz(F.col("h") * hour).alias("hour_start"),
-                                 F.sum(F.coalesce("d", F.lit(0))).over(w).cast("long").alias("live_rows")))
-    return parts[0].unionByName(parts[1])
+    """Live member rows at the end of every hour of source time, per topic."""
+    steps = [hour_steps(snapshot_spans(spark, tables, archive, offset_span))
+             for archive in (feeds.MYSQL_ARCHIVE, feeds.SQLSERVER_ARCHIVE)]
+    return live_per_hour(steps[0].unionByName(steps[1]))
 
 
 def key_change_chains(spark: SparkSession, tables: str, checkpoint_every: int = 8) -> DataFrame:
