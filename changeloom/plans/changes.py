@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changeloom.functions.envelope import HOUR_MS, invalid, reason_code, truncate_ntz, valid
 from changeloom.plans import feeds
+from changeloom.session import new_work_dir
 from changeloom.sources.topics import RECORD_ID, distinct_records
 
 DECODED_COLUMNS = ["kafka_partition", "kafka_offset", "op",
@@ -32,9 +33,12 @@ def _flat_images(df: DataFrame, names: list[str]) -> list:
 
 
 def cdc_decode_envelope(spark: SparkSession, tables: str) -> DataFrame:
-    """Valid MySQL member envelopes as typed before and after images."""
+    """Valid MySQL member envelopes as typed before and after images; the others go to a quarantine folder."""
     spec = feeds.mirror_spec(feeds.MYSQL_MEMBERS)
-    dec = valid(feeds.decoded(spark, tables, feeds.MYSQL_ARCHIVE, spec))
+    found = feeds.decoded(spark, tables, feeds.MYSQL_ARCHIVE, spec)
+    invalid(found).select(*RECORD_ID, "kafka_value", "reason").dropDuplicates(RECORD_ID).write.parquet(
+        f"{new_work_dir(spark, 'cdc_decode_envelope')}/quarantine")
+    dec = valid(found)
     flat = dec.select(*RECORD_ID, "op", *_flat_images(dec, spec.column_names), "source_ts_ms", "envelope_ts_ms")
     # Collapse copies on the full record identity.
     return flat.dropDuplicates(RECORD_ID).select(*DECODED_COLUMNS)
@@ -62,7 +66,6 @@ def cdc_to_changelog(spark: SparkSession, tables: str) -> DataFrame:
 
 def cdc_quarantine(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Write the quarantined records of both topics to their own table and read it back."""
-    from changeloom.session import new_work_dir
     out = out or f"{new_work_dir(spark, 'quarantine')}/records"
     quarantined(spark, tables).drop("kafka_timestamp").write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -91,7 +94,6 @@ def compacted(raw: DataFrame) -> DataFrame:
 
 def compact_topic(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Compact the MySQL member topic and write the result as a new topic archive."""
-    from changeloom.session import new_work_dir
     out = out or f"{new_work_dir(spark, 'compacted')}/mysql_topic"
     raw = feeds.raw_topic(spark, tables, feeds.MYSQL_ARCHIVE)
     compacted(raw).write.mode("overwrite").parquet(out)

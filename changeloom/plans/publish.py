@@ -9,9 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.functions.changelog import WRITE_KINDS
 from changeloom.functions.envelope import ntz_millis, utc_millis_to_ntz
-from changeloom.operators.joins import WALK_CHUNK_MS, join_walk
 from changeloom.operators.ordered import rank_in_key
 from changeloom.plans import joins
 from changeloom.session import new_work_dir
@@ -26,39 +24,12 @@ def _json(**fields: Column) -> Column:
     return F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())), {"ignoreNullFields": "false"})
 
 
-def join_events(left_log: DataFrame, right_log: DataFrame) -> DataFrame:
-    """What each source record does to the joined row of an id: ``op``, ``before`` and ``after``.
-
-    A delete is followed by a tombstone, whose ``op`` is NULL. ``event_no``
-    numbers the events of an id from 1.
-    """
-    # The write of an update in place stands for the whole record.
-    whole = [log.where("NOT same_key_update") for log in (left_log, right_log)]
-    walk = join_walk(*whole, "id", joins.LEFT_VALUES, [*joins.RIGHT_VALUES, "source_time"])
-    is_left, live = F.col("side") == 0, F.col("kind").isin(*WRITE_KINDS)
-    left_before, right_before = F.col("l_live_before"), F.col("r_live_before")
-    left_after = F.when(~is_left, left_before).when(live, F.col("l_img"))
-    right_after = F.when(is_left, right_before).when(live, F.col("r_img"))
-
-    def joined(left: Column, right: Column) -> Column:
-        image = [c.alias(name) for c, name in zip(joins.joined_image(left, right), joins.JOIN_COLUMNS, strict=True)]
-        image[-1] = ntz_millis(left["source_time"]).alias("source_time")
-        return F.when(left.isNotNull() & right.isNotNull(), F.struct(*image))
-
-    place = ["_run_ms", "side", "kafka_offset", "image_seq", "kafka_partition"]
-    compared = walk.select("id", *place, F.coalesce("l_img.source_time", "r_img.source_time").alias("changed"),
-                           joined(left_before, right_before).alias("before"), joined(left_after, right_after).alias("after"))
-    had, has = F.col("before").isNotNull(), F.col("after").isNotNull()
-    ops = F.when(had & has, F.array(F.lit("u"))).when(has, F.array(F.lit("c"))).when(had, F.array(F.lit("d"), F.lit(None)))
-    events = compared.select("*", F.posexplode(ops).alias("part", "op")).withColumn("minute", F.floor(F.col("_run_ms") / WALK_CHUNK_MS))
-    return rank_in_key(events, ["id"], "minute", [F.col(c) for c in [*place, "part"]], "event_no")
-
-
 def as_topic(events: DataFrame, topic: str = JOIN_TOPIC, partitions: int = 6) -> DataFrame:
-    """Raw records for ``join_events``, with their ``event_no``; all events of an id are in one partition, in order."""
+    """Raw records for :func:`~changeloom.plans.joins.join_events`, with their ``event_no``; all events of an id are in one partition, in order."""
     schema = F.struct(F.lit("struct").alias("type"))
+    images = (F.col(c).withField("source_time", ntz_millis(F.col(f"{c}.source_time"))).alias(c) for c in ("before", "after"))
     value = _json(schema=schema, payload=F.struct(
-        "before", "after", F.struct(ntz_millis(F.col("changed")).alias("ts_ms")).alias("source"), "op", F.col("_run_ms").alias("ts_ms")))
+        *images, F.struct(ntz_millis(F.col("changed")).alias("ts_ms")).alias("source"), "op", F.col("_run_ms").alias("ts_ms")))
     records = events.select(
         "id", "event_no", "op", _json(schema=schema, payload=F.struct("id")).cast("binary").alias("kafka_key"),
         F.when(F.col("op").isNotNull(), value.cast("binary")).alias("kafka_value"), F.lit(topic).alias("topic"),
@@ -72,5 +43,5 @@ def as_topic(events: DataFrame, topic: str = JOIN_TOPIC, partitions: int = 6) ->
 def publish_join_feed(spark: SparkSession, tables: str) -> DataFrame:
     """Write every change of the member join to an archived topic and list its records."""
     archive = f"{new_work_dir(spark, 'publish_join_feed')}/archive"
-    as_topic(join_events(joins.left_log(spark, tables), joins.right_log(spark, tables))).write.parquet(archive)
+    as_topic(joins.join_events(joins.left_log(spark, tables), joins.right_log(spark, tables))).write.parquet(archive)
     return spark.read.parquet(archive).select("id", "event_no", "op", "kafka_key", "kafka_value")

@@ -190,8 +190,9 @@ def duplicate_record_report(spark: SparkSession, tables: str) -> DataFrame:
         raw = feeds.raw_topic(spark, tables, archive)
         n = F.count(F.lit(1))
 
-        def same(c):
-            # Equal across the group, NULL equal to NULL, with bounded state.
+        def same(name):
+            # Equal across the group, NULL equal to NULL; digests keep the shuffled rows small.
+            c = F.sha2(F.col(name).cast("binary"), 256) if name != "kafka_timestamp" else F.col(name)
             return (F.count(c) == 0) | ((F.count(c) == n) & (F.min(c) == F.max(c)))
 
         parts.append(raw.groupBy(*RECORD_ID).agg(
@@ -226,12 +227,11 @@ def schema_drift_report(spark: SparkSession, tables: str) -> DataFrame:
     parts = []
     for archive, spec in feeds.topic_feeds():
         declared = declared_by_archive[archive]
-        dec = feeds.distinct_decoded(spark, tables, archive, spec, ["valid", "payload"],
-                                     keep_payload=True).where("valid")
-        images = dec.select("topic", F.explode(F.array(
+        # Field names first: removing copies then shuffles those, not whole payloads.
+        names = feeds.decoded(spark, tables, archive, spec, keep_payload=True).where("valid").select(*RECORD_ID, F.array(
             F.expr("map_keys(try_variant_get(payload, '$.before', 'map<string, variant>'))"),
-            F.expr("map_keys(try_variant_get(payload, '$.after', 'map<string, variant>'))"))).alias("keys")
-        ).where(F.col("keys").isNotNull())
+            F.expr("map_keys(try_variant_get(payload, '$.after', 'map<string, variant>'))")).alias("names"))
+        images = names.dropDuplicates(RECORD_ID).select("topic", F.explode("names").alias("keys")).where("keys IS NOT NULL")
         decl = F.array(*[F.lit(n) for n in declared])
         drift = F.concat(
             F.transform(F.array_except("keys", decl), lambda f: F.struct(f.alias("field_name"),

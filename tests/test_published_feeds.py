@@ -69,7 +69,7 @@ def test_moved_members_share_the_fate_of_their_last_id(spark):
 
 def test_join_events_lead_from_image_to_image(spark, tables):
     left, right = joins.left_log(spark, tables), joins.right_log(spark, tables)
-    records = publish.as_topic(publish.join_events(left, right)).cache()
+    records = publish.as_topic(joins.join_events(left, right)).cache()
     per_id = {}
     for r in sorted(records.collect(), key=lambda r: (r.id, r.event_no)):
         per_id.setdefault(r.id, []).append(r)
@@ -98,7 +98,7 @@ def test_join_events_lead_from_image_to_image(spark, tables):
 
 
 def test_the_published_join_is_a_feed_like_the_others(spark, sf001, tmp_path):
-    records = publish.as_topic(publish.join_events(joins.left_log(spark, sf001), joins.right_log(spark, sf001)))
+    records = publish.as_topic(joins.join_events(joins.left_log(spark, sf001), joins.right_log(spark, sf001)))
     records.select(publish.RAW_COLUMNS).write.parquet(str(tmp_path / "mysql_topic.parquet"))
     found = replication.mirror_latest_by_key(spark, str(tmp_path))
     assert rows(found) == rows(joins.join_current_state(spark, sf001), found.columns)
