@@ -43,62 +43,52 @@ REASON_CODES = {
     "%.id is not an INT": "bad_id", "source.ts_ms %": "bad_source_time", "%": "bad_field"}
 
 
-def _path(*names: str) -> str:
-    return "$" + "".join(f"['{n}']" for n in names)
+#: Fields of the envelope's ``source`` block that are read.
+_SOURCE_FIELDS = ("ts_ms", "snapshot", "file", "pos", "row")
 
 
-def _get(variant: str, *names: str) -> SparkColumn:
-    """The JSON value at a path, as VARIANT: SQL NULL if absent, variant null if JSON null."""
-    return F.expr(f'variant_get({variant}, "{_path(*names)}")')
+def _fields(variant: str, block: str, names: list[str] | tuple[str, ...]) -> SparkColumn:
+    """An object inside the payload as a struct of its fields' JSON values; NULL if it is no object.
 
-
-def _json_type(variant: str, *names: str) -> SparkColumn:
-    return F.expr(f'schema_of_variant(variant_get({variant}, "{_path(*names)}"))')
+    All fields are found in one pass over the object.
+    """
+    declared = ", ".join(f"`{name.replace('`', '``')}`: variant" for name in names)
+    return F.try_variant_get(F.col(variant), f"$.{block}", f"struct<{declared}>")
 
 
-def _absent_or_null(variant: str, *names: str) -> SparkColumn:
-    v = f'variant_get({variant}, "{_path(*names)}")'
-    return F.expr(f"{v} IS NULL OR is_variant_null({v})")
+def _typed(value: SparkColumn, spark_type: str) -> SparkColumn:
+    return F.try_variant_get(value, "$", spark_type)
 
 
-def _typed(variant: str, spark_type: str, *names: str) -> SparkColumn:
-    return F.expr(f"try_variant_get({variant}, \"{_path(*names)}\", '{spark_type}')")
+def _absent_or_null(value: SparkColumn) -> SparkColumn:
+    return value.isNull() | F.is_variant_null(value)
 
 
-def _int_ok(variant: str, *names: str) -> SparkColumn:
+def _int_ok(value: SparkColumn) -> SparkColumn:
     """A JSON integer (not a string, float or boolean) that fits in INT."""
-    return (_json_type(variant, *names) == "BIGINT") & _typed(variant, "int", *names).isNotNull()
-
-
-def _field_ok(variant: str, image: str, col) -> SparkColumn:
-    if col.type == "INT":
-        return _absent_or_null(variant, image, col.name) | _int_ok(variant, image, col.name)
-    return _absent_or_null(variant, image, col.name) | (_json_type(variant, image, col.name) == "STRING")
+    return F.coalesce((F.schema_of_variant(value) == "BIGINT") & _typed(value, "int").isNotNull(), F.lit(False))
 
 
-def _not_object(variant: str, *names: str) -> SparkColumn:
-    return ~F.coalesce(_json_type(variant, *names).startswith("OBJECT"), F.lit(False))
+def _field_ok(value: SparkColumn, kind: str) -> SparkColumn:
+    return _absent_or_null(value) | (_int_ok(value) if kind == "INT" else F.schema_of_variant(value) == "STRING")
 
 
-def _image_reasons(variant: str, needed: dict[str, SparkColumn], spec: FeedSpec) -> SparkColumn:
+def _image_reasons(needed: dict[str, SparkColumn], spec: FeedSpec) -> SparkColumn:
     """The first rule that a required image breaks, or NULL; each rule is applied to both images before the next."""
     def broken(rule, reason: str) -> list[SparkColumn]:
-        return [F.when(needs & rule(image), F.lit(reason.format(image))) for image, needs in needed.items()]
+        return [F.when(needs & rule(F.col(f"_{image}")), F.lit(reason.format(image))) for image, needs in needed.items()]
 
-    checks = broken(lambda image: ~F.coalesce(_int_ok(variant, image, spec.key), F.lit(False))
-                    & _not_object(variant, image), "missing {} image")
-    checks += broken(lambda image: ~F.coalesce(_int_ok(variant, image, spec.key), F.lit(False)),
-                     f"{{}}.{spec.key} is not an INT")
+    checks = broken(lambda image: image.isNull(), "missing {} image")
+    checks += broken(lambda image: ~_int_ok(image[spec.key]), f"{{}}.{spec.key} is not an INT")
     for col in spec.columns:
         if col.name != spec.key:
-            checks += broken(lambda image, col=col: ~_field_ok(variant, image, col),
+            checks += broken(lambda image, col=col: ~_field_ok(image[col.name], col.type),
                              f"{{}}.{col.name} is not {'an INT' if col.type == 'INT' else 'a string'}")
     return F.coalesce(*checks)
 
 
-def _image(variant: str, image: str, spec: FeedSpec) -> SparkColumn:
-    return F.struct(*[_typed(variant, SPARK_TYPES[c.type], image, c.name).alias(c.name)
-                      for c in spec.columns])
+def _image(image: str, spec: FeedSpec) -> SparkColumn:
+    return F.struct(*[_typed(F.col(f"_{image}")[c.name], SPARK_TYPES[c.type]).alias(c.name) for c in spec.columns])
 
 
 def decode(raw: DataFrame, spec: FeedSpec, keep_payload: bool = False) -> DataFrame:
@@ -120,8 +110,12 @@ def decode(raw: DataFrame, spec: FeedSpec, keep_payload: bool = False) -> DataFr
     # parse inlined into every use, so each record is parsed once.
     df = raw.select("*", F.inline(F.array(F.struct(one.alias("_one")))))
     df = df.withColumn("_env", F.when(F.size("_one") == 1, F.get("_one", F.lit(0))))
-    p = "_env.payload"
-    op = F.expr(f"try_variant_get({p}, '$.op', 'string')")
+    # The same keeps each block of the payload from being searched for every field.
+    p, payload = "_env.payload", F.col("_env.payload")
+    df = df.select("*", F.inline(F.array(F.struct(
+        F.try_variant_get(payload, "$.op", "string").alias("_op"), _fields(p, "source", _SOURCE_FIELDS).alias("_source"),
+        *(_fields(p, image, spec.column_names).alias(f"_{image}") for image in ("before", "after"))))))
+    op, source = F.col("_op"), F.col("_source")
     needs_after = op.isin("c", "r", "u")
     needs_before = op.isin("u", "d")
     # The key counts, whatever its value; only a NULL leaves open whether it is there.
@@ -133,29 +127,28 @@ def decode(raw: DataFrame, spec: FeedSpec, keep_payload: bool = False) -> DataFr
         F.when(F.col("kafka_value").isNull(), F.lit(None))
         .when(~parsed, F.lit("malformed JSON"))
         .when(~F.coalesce(has_wrapper, F.lit(False)), F.lit("no schema wrapper"))
-        .when(_absent_or_null(p) | (op.isNull() & _not_object(p)), F.lit("no payload object"))
+        .when(_absent_or_null(payload) | (op.isNull() & ~F.schema_of_variant(payload).startswith("OBJECT")), F.lit("no payload object"))
         .when(op.isNull() | ~op.isin(*OPS), F.lit("unknown op"))
         .otherwise(F.coalesce(
-            _image_reasons(p, {"before": needs_before, "after": needs_after}, spec),
-            F.when(~(_json_type(p, "source", "ts_ms") == "BIGINT")
-                   | _typed(p, "bigint", "source", "ts_ms").isNull(),
+            _image_reasons({"before": needs_before, "after": needs_after}, spec),
+            F.when(~F.coalesce(F.schema_of_variant(source["ts_ms"]) == "BIGINT", F.lit(False)),
                    F.lit("source.ts_ms is not an integer")),
         ))
     )
-    source_ts = _typed(p, "bigint", "source", "ts_ms")
+    source_ts = _typed(source["ts_ms"], "bigint")
     out = df.select(
         "topic", "kafka_partition", "kafka_offset", "kafka_key", "kafka_value", "kafka_timestamp",
         F.col("kafka_value").isNull().alias("is_tombstone"),
         op.alias("op"),
-        F.when(needs_before, _image(p, "before", spec)).alias("before"),
-        F.when(needs_after, _image(p, "after", spec)).alias("after"),
+        F.when(needs_before, _image("before", spec)).alias("before"),
+        F.when(needs_after, _image("after", spec)).alias("after"),
         source_ts.alias("source_ts_ms"),
-        _typed(p, "bigint", "ts_ms").alias("envelope_ts_ms"),
+        F.try_variant_get(payload, "$.ts_ms", "bigint").alias("envelope_ts_ms"),
         utc_millis_to_ntz(source_ts).alias("source_time"),
-        _typed(p, "string", "source", "snapshot").alias("snapshot"),
-        _typed(p, "string", "source", "file").alias("source_file"),
-        _typed(p, "bigint", "source", "pos").alias("source_pos"),
-        _typed(p, "bigint", "source", "row").alias("source_row"),
+        _typed(source["snapshot"], "string").alias("snapshot"),
+        _typed(source["file"], "string").alias("source_file"),
+        _typed(source["pos"], "bigint").alias("source_pos"),
+        _typed(source["row"], "bigint").alias("source_row"),
         reason.alias("reason"),
         *([F.col("_env.payload").alias("payload")] if keep_payload else []),
     )
