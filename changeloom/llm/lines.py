@@ -8,7 +8,8 @@ this close agree on the words before or after their middle, only lines that
 share such a half with another line need their variants listed.
 
 Defined results for odd input: a NULL text has no lines. Lines of fewer words
-than ``least_words`` are left alone, because one word is too much of them.
+than ``least_words`` only go if an earlier line is equal, because one word is
+too much of them. Lines without a word always stay.
 A line goes if any earlier line is close to it, whether or not that one stays.
 Rows that share an id count as one document; rows without an id keep all lines.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from changeloom.llm.common import SPACES, let, split_words, stored, table
 
-#: One word in five is the most that close lines may differ in.
+#: One word in five is the most that close lines may differ in; equal lines may be shorter.
 LEAST_WORDS = 5
 
 
@@ -79,9 +80,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Finds the last of the words asked for without splitting the whole line.
     long_enough = f"^[{SPACES}]*+(?:[^{SPACES}]++[{SPACES}]++){{{least_words - 1}}}[^{SPACES}]"
     lines = (docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line_no", "line"))
-             .where(F.col("line").rlike(long_enough)).withColumn("line_id", F.unhex(F.md5(F.col("line").cast("binary")))))
+             .where(F.col("line").rlike(f"[^{SPACES}]")).withColumn("line_id", F.unhex(F.md5(F.col("line").cast("binary")))))
     at = F.struct("doc_id", "line_no")
-    first = stored(lines.select("line_id", at.alias("at"), let(split_words(F.col("line")), _halves).alias("halves"))
+    keys = F.when(F.col("line").rlike(long_enough), let(split_words(F.col("line")), _halves))
+    first = stored(lines.select("line_id", at.alias("at"), keys.alias("halves"))
                    .groupBy("line_id").agg(F.min("at").alias("at"), F.first("halves").alias("halves")), "line-firsts")
     halves = first.select("line_id", "at", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")

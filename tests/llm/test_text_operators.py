@@ -113,9 +113,18 @@ def test_repeated_and_nearly_repeated_lines_go(spark):
             (4, "b c d e f"), (5, "a b c f e d"), (6, None), (7, "q r s t u v\nkept words of a line")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     gone = {(r.doc_id, r.line_no, r.near) for r in lines.repeated_lines(docs).collect()}
-    assert gone == {(2, 0, True), (3, 0, True), (4, 0, True), (7, 0, False)}
+    assert gone == {(2, 0, True), (2, 1, False), (3, 0, True), (4, 0, True), (7, 0, False)}
     left = {r.doc_id: r.text for r in lines.remove_repeated_lines(docs).collect()}
-    assert left == {1: rows[0][1], 2: "short line\nnew words in this line", 5: rows[4][1], 6: None, 7: "kept words of a line"}
+    assert left == {1: rows[0][1], 2: "new words in this line", 5: rows[4][1], 6: None, 7: "kept words of a line"}
+
+
+def test_short_lines_go_only_if_an_earlier_one_is_equal(spark):
+    rows = [(1, "All rights reserved.\n\n版权所有\n \nb"), (2, "版权所有\n\nAll rights reserved\n \nb\nb c"), (3, "All rights reserved.\nb")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.doc_id, r.line_no, r.near) for r in lines.repeated_lines(docs).collect()} == {
+        (2, 0, False), (2, 4, False), (3, 0, False), (3, 1, False)}
+    left = {r.doc_id: r.text for r in lines.remove_repeated_lines(docs).collect()}
+    assert left == {1: rows[0][1], 2: "\nAll rights reserved\n \nb c"}
 
 
 def test_mixture_keeps_every_document_and_its_limit(docs):
