@@ -12,14 +12,18 @@ and keeps the candidates that the chain of true record boundaries reaches.
 Defined results for odd input: a NULL page is an empty payload, a NULL address
 is left out of the record, and line ends inside an address are removed. Pages
 that share an id are written one by one; those without one are responses.
+Records of all types are read. The payload is what follows the HTTP head, or
+the whole block where there is none; a chunked body is put together. Revisits
+have no payload, and their size is the one that the HTTP head gives, if any.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +36,10 @@ from changeloom.session import new_work_dir
 
 RECORD_END = "\r\n\r\n"
 MARKER = re.compile(rb"WARC/1\.[01]\r\n")
-LENGTH = re.compile(rb"\r\nContent-Length: *(\d+)\r\n", re.IGNORECASE)
+LENGTH = re.compile(rb"\r?\nContent-Length:[ \t]*(\d+)[ \t]*\r?\n", re.IGNORECASE)
+CHUNKED = re.compile(rb"\nTransfer-Encoding:[^\n]*\bchunked\b", re.IGNORECASE)
+CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
+HEAD_END = re.compile(rb"\r?\n\r?\n")
 ID_PREFIX = "urn:page:"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Bounds the size of an archive file, which one task reads.
@@ -100,22 +107,50 @@ def reachable(starts: np.ndarray, following: np.ndarray) -> np.ndarray:
         seen, jump = more, jump[jump]
 
 
+def unchunked(body: bytes) -> bytes:
+    """The data of a chunked HTTP body; a body that is not in whole chunks stays as it is."""
+    parts, at = [], 0
+    while chunk := CHUNK.match(body, at):
+        size = int(chunk[1], 16)
+        if not size:
+            return b"".join(parts)
+        parts.append(body[chunk.end():chunk.end() + size])
+        at = chunk.end() + size + 2
+    return body
+
+
+def _has_digest(data: bytes, digest: str) -> bool:
+    """Whether ``data`` has a SHA-1 digest, in base 32 or hexadecimal; other digests are not compared."""
+    kind, _, value = digest.rpartition(":")
+    found = hashlib.sha1(data)
+    return kind.lower() not in ("", "sha1") or value.upper() in (base64.b32encode(found.digest()).decode(), found.hexdigest().upper())
+
+
 def _record(data: bytes, start: int, end: int) -> tuple:
     head, _, block = data[start:end - len(RECORD_END)].partition(b"\r\n\r\n")
-    fields = dict(x.split(": ", 1) for x in head.decode("utf-8", "replace").split("\r\n")[1:])
-    http, _, payload = block.partition(b"\r\n\r\n")
-    size = int(LENGTH.search(http + b"\r\n")[1])
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    kind = fields["WARC-Type"]
-    if kind == "response" and (size, digest) != (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()):
-        raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
+    lines = re.sub(r"\r\n[ \t]+", " ", head.decode("utf-8", "replace")).split("\r\n")[1:]
+    fields = {name.lower(): value.removeprefix(" ") for name, _, value in (x.partition(":") for x in lines)}
+    kind, digest = fields["warc-type"], fields.get("warc-payload-digest")
+    http, body = b"", block
+    if kind in ("response", "revisit", "request") and fields.get("content-type", "application/http").startswith("application/http"):
+        split = HEAD_END.search(block)
+        http, body = (block[:split.start()], block[split.end():]) if split else (block, b"")
+    payload = unchunked(body) if CHUNKED.search(http) else body
+    # The digest of a record that was cut or continued elsewhere is that of the whole. Some writers take it of the chunks.
+    whole = kind != "revisit" and not fields.keys() & {"warc-truncated", "warc-segment-number"}
+    if whole and digest and not (_has_digest(payload, digest) or payload is not body and _has_digest(body, digest)):
+        raise ValueError(f"damaged record {fields.get('warc-record-id')}")
+    size = len(payload)
+    if kind == "revisit":
+        length = LENGTH.search(http + b"\r\n")
+        size, payload = int(length[1]) if length else None, None
     name = lambda uri: uri and (uri.strip("<>").removeprefix(ID_PREFIX) or None)
-    return (name(fields["WARC-Record-ID"]), fields.get("WARC-Target-URI"), kind, name(fields.get("WARC-Refers-To")),
-            digest, size, payload if kind == "response" else None)
+    return (name(fields.get("warc-record-id")), fields.get("warc-target-uri"), kind, name(fields.get("warc-refers-to")),
+            digest and digest.removeprefix("sha1:"), size, payload)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of WARC files: ids, address, type, digest and size of the full payload, and the payload."""
+    """The records of gzipped WARC files: ids, address, type, digest and size of the full payload, and the payload."""
     schema = pa.schema([("record_id", pa.string()), ("url", pa.string()), ("record_type", pa.string()),
                         ("refers_to", pa.string()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()),
                         ("payload", pa.binary())])
@@ -123,7 +158,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                data = zlib.decompress(content.as_py(), wbits=47)
+                # Many archives hold each record as a gzip member of its own; this reads all members in one pass.
+                data = gzip.GzipFile(fileobj=io.BytesIO(content.as_py())).read()
                 starts, following = candidates(data)
                 true = reachable(starts, following)
                 spans = list(zip(starts[true].tolist(), following[true].tolist(), strict=True))

@@ -1,5 +1,6 @@
 """The text operators on small made-up rows, against plain Python."""
 
+import gzip
 import hashlib
 import os
 import random
@@ -145,6 +146,24 @@ def test_archives_read_back_what_was_written(spark, tmp_path):
                      "3": ("response", None, 0, b""), "4": ("response", None, 2, "é".encode())}
 
 
+def test_archives_with_one_gzip_member_per_record(spark, tmp_path):
+    def record(kind, block, *fields):
+        head = "\r\n".join(["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{kind}>", *fields, f"Content-Length: {len(block)}"])
+        return gzip.compress(f"{head}\r\n\r\n{block}\r\n\r\n".encode())
+
+    # Made-up records.
+    http = "Content-Type: application/http; msgtype=response"
+    (tmp_path / "a.warc.gz").write_bytes(b"".join([
+        record("warcinfo", "software: x\r\n", "Content-Type: application/warc-fields"),
+        record("request", "GET / HTTP/1.1\r\nHost: a\r\n\r\n", "Content-Type: application/http; msgtype=request"),
+        record("response", "HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n3\r\nabc\r\n2\r\nde\r\n0\r\n\r\n", http, "WARC-Target-URI: http://a/"),
+        record("resource", "text\r\n\r\nmore", "Content-Type: text/plain", f"WARC-Payload-Digest: sha1:{hashlib.sha1(b'text\r\n\r\nmore').hexdigest()}"),
+        record("revisit", "HTTP/1.1 304 Not Modified\r\n\r\n", http, "WARC-Refers-To: <urn:uuid:response>")]))
+    found = {r.record_type: (r.url, r.refers_to, r.payload_bytes, r.payload) for r in warc.read_archives(spark, str(tmp_path)).collect()}
+    assert found == {"warcinfo": (None, None, 13, b"software: x\r\n"), "request": (None, None, 0, b""), "response": ("http://a/", None, 5, b"abcde"),
+                     "resource": (None, None, 12, b"text\r\n\r\nmore"), "revisit": (None, "urn:uuid:response", None, None)}
+
+
 @pytest.mark.parametrize("buckets", [1, 4, 40])
 def test_equal_texts_keep_one_row(docs, buckets):
     texts = [(t or "").encode().lower() for t in TEXTS]
