@@ -17,39 +17,104 @@ NULL conversation ids form one conversation; NULL texts are left out.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeloom.llm.common import stored
+from changeloom.llm.common import let, stored
 
 #: What ``schema_of_variant`` says of the values that a JSON schema type allows.
-JSON_TYPES = {"string": ("STRING",), "integer": ("BIGINT",), "number": ("BIGINT", "DOUBLE", "DECIMAL"), "boolean": ("BOOLEAN",)}
+JSON_TYPES = {"string": ("STRING",), "integer": ("BIGINT",), "number": ("BIGINT", "DOUBLE", "DECIMAL"), "boolean": ("BOOLEAN",),
+              "array": ("ARRAY",), "object": ("OBJECT",), "null": ("VOID",)}
+#: Schema keywords that are checked, and those that only describe.
+CHECKED = {"type", "enum", "properties", "required", "items", "additionalProperties"}
+DESCRIBING = {"title", "description", "default", "examples", "$comment"}
+
+
+def _check_schema(schema: Mapping) -> None:
+    """Raise for a schema with parts that would not be checked."""
+    unknown = set(schema) - CHECKED - DESCRIBING
+    if unknown or not isinstance(schema.get("additionalProperties", True), bool):
+        raise ValueError(f"unsupported in a tool schema: {', '.join(sorted(unknown)) or 'additionalProperties with a schema'}")
+    for part in (*schema.get("properties", {}).values(), *([schema["items"]] if "items" in schema else [])):
+        if not isinstance(part, Mapping):
+            raise ValueError(f"unsupported in a tool schema: {part!r} in place of a schema")
+        _check_schema(part)
+
+
+def _has_type(value: Column, schema: Mapping) -> Column:
+    types = schema.get("type", list(JSON_TYPES))
+    fits = F.lit(False)
+    for allowed in (x for t in ([types] if isinstance(types, str) else types) for x in JSON_TYPES[t]):
+        fits = fits | F.schema_of_variant(value).startswith(allowed)
+    return fits
+
+
+def _members(value: Column) -> Column:
+    """The members of a JSON object by name; NULL for other values."""
+    return F.when(F.schema_of_variant(value).startswith("OBJECT"), F.try_variant_get(value, "$", "map<string,variant>"))
+
+
+def _fits(value: Column, schema: Mapping) -> Column:
+    """Whether a JSON value meets a schema, with all that is inside it."""
+    fits = _has_type(value, schema)
+    if "enum" in schema:
+        # Written by the same function, equal values are equal strings.
+        fits = fits & F.to_json(value).isin(*(F.to_json(F.parse_json(F.lit(json.dumps(x)))) for x in schema["enum"]))
+    if "items" in schema:
+        elements = F.when(F.schema_of_variant(value).startswith("ARRAY"), F.try_variant_get(value, "$", "array<variant>"))
+        fits = fits & F.coalesce(F.forall(elements, lambda x: _fits(x, schema["items"])), F.lit(True))
+    if schema.keys() & {"properties", "required", "additionalProperties"}:
+        def complete(members: Column) -> Column:
+            good = F.lit(True)
+            for key in schema.get("required", ()):
+                good = good & members[key].isNotNull()
+            for key, part in schema.get("properties", {}).items():
+                good = good & (members[key].isNull() | _fits(members[key], part))
+            if not schema.get("additionalProperties", True):
+                good = good & (F.size(F.array_except(F.map_keys(members), _names(schema))) == 0)
+            return members.isNull() | good
+        fits = fits & let(_members(value), complete)
+    return fits
+
+
+def _names(schema: Mapping) -> Column:
+    return F.array(*(F.lit(x) for x in schema.get("properties", {}))).cast("array<string>")
 
 
 def argument_fault(name: Column, arguments: Column, schemas: Mapping[str, Mapping]) -> Column:
     """What is wrong with a call's JSON arguments, or NULL.
 
-    ``schemas`` maps tool names to JSON schemas of type object whose
-    ``properties`` have simple types, with an optional list ``required``.
+    ``schemas`` maps tool names to JSON schemas of type object, made of the
+    keywords in ``CHECKED`` and ``DESCRIBING``; others raise an error.
+    Arguments that are not declared are a fault unless the schema itself
+    sets ``additionalProperties``. ``type`` names an argument of another
+    type, ``value`` one that breaks its schema in another way.
     """
-    parsed = F.try_parse_json(arguments)
-    fault = F.lit("unknown_tool")
-    for tool, schema in schemas.items():
-        found = F.when(parsed.isNull() | ~F.schema_of_variant(parsed).startswith("OBJECT"), "invalid_json")
-        for key in schema.get("required", ()):
-            found = found.when(F.try_variant_get(parsed, f"$.{key}", "variant").isNull(), f"missing:{key}")
-        for key, value in schema["properties"].items():
-            kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{key}", "variant"))
-            fits = F.lit(False)
-            for allowed in JSON_TYPES[value["type"]]:
-                fits = fits | kind.startswith(allowed)
-            found = found.when(kind.isNotNull() & ~fits, f"type:{key}")
-        declared = F.lit(list(schema["properties"]))
-        found = found.when(F.size(F.array_except(F.json_object_keys(arguments), declared)) > 0, "undeclared")
-        fault = F.when(name == tool, found).otherwise(fault)
-    return fault
+    for schema in schemas.values():
+        _check_schema(schema)
+        if schema.get("type", "object") != "object" or "enum" in schema:
+            raise ValueError("a tool schema must be of type object, without enum")
+
+    def fault_of(members: Column) -> Column:
+        fault = F.lit("unknown_tool")
+        for tool, schema in schemas.items():
+            found = F.when(members.isNull(), "invalid_json")
+            for key in schema.get("required", ()):
+                found = found.when(members[key].isNull(), f"missing:{key}")
+            for key, part in schema.get("properties", {}).items():
+                given = members[key].isNotNull()
+                found = found.when(given & ~_has_type(members[key], part), f"type:{key}")
+                if part.keys() - DESCRIBING - {"type"}:
+                    found = found.when(given & ~_fits(members[key], part), f"value:{key}")
+            if not schema.get("additionalProperties", False):
+                found = found.when(F.size(F.array_except(F.map_keys(members), _names(schema))) > 0, "undeclared")
+            fault = F.when(name == tool, found).otherwise(fault)
+        return fault
+
+    return let(let(F.try_parse_json(arguments), _members), fault_of)
 
 
 def _steps(calls: DataFrame) -> DataFrame:
@@ -102,7 +167,7 @@ def link_tool_calls(messages: DataFrame, calls: DataFrame, results: DataFrame, s
     linked = ordered.join(answers.hint("shuffle_hash"), ["conv", "id"], "full")
     fault = argument_fault(F.col("name"), F.col("arguments"), schemas)
     status = (F.when(F.col("called").isNull(), "orphan").when(F.col("step").isNull(), "unordered")
-              .when(fault.isNotNull(), fault).when(F.col("answered").isNull(), "no_result").otherwise("ok"))
+              .otherwise(F.coalesce(fault, F.when(F.col("answered").isNull(), "no_result"), F.lit("ok"))))
     # Parsing and writing again sorts the keys of the arguments.
     arguments = F.coalesce(F.to_json(F.try_parse_json("arguments")), F.to_json(F.struct(F.col("arguments").alias("invalid"))))
 

@@ -188,6 +188,22 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
     assert [r.step for r in rows if '"id":"b"' in r.json] == [1, 1]
 
 
+def test_arguments_are_checked_against_nested_schemas(spark):
+    schema = {"type": "object", "required": ["unit"], "properties": {
+        "unit": {"type": "string", "enum": ["km", "mi"]}, "level": {"enum": [1, None]},
+        "tags": {"type": "array", "items": {"type": ["string", "null"]}},
+        "at": {"type": "object", "properties": {"x.y": {"type": "number"}}, "required": ["x.y"], "additionalProperties": False}}}
+    cases = {'{"unit":"km","level":null,"tags":["a",null],"at":{"x.y":1.5}}': None, '{"unit":"mi","level":1.0,"tags":[]}': None,
+             '{"unit":"m"}': "value:unit", '{"unit":1}': "type:unit", '{"unit":"km","level":2}': "value:level", '{"unit":"km","tags":"a"}': "type:tags",
+             '{"unit":"km","tags":["a",1]}': "value:tags", '{"unit":"km","at":{}}': "value:at", '{"unit":"km","at":{"x.y":"1"}}': "value:at",
+             '{"unit":"km","at":{"x.y":1,"z":1}}': "value:at", '{"unit":"km","z":1}': "undeclared", '{}': "missing:unit", '[1]': "invalid_json", '{': "invalid_json"}
+    rows = spark.createDataFrame([(x,) for x in cases], "arguments string")
+    fault = toolcalls.argument_fault(F.lit("f"), F.col("arguments"), {"f": schema})
+    assert {r.arguments: r.fault for r in rows.select("arguments", fault.alias("fault")).collect()} == cases
+    with pytest.raises(ValueError, match="pattern"):
+        toolcalls.argument_fault(F.lit("f"), F.col("arguments"), {"f": {"properties": {"q": {"type": "string", "pattern": "a"}}}})
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for made in (quality.build_ledger(none), substrings.remove_repeated_passages(none, "doc_id", "text"), shards.assign_shards(none, "doc_id", [1.0]),
