@@ -91,7 +91,7 @@ def _summed(blocks: DataFrame, size: int, partial: Callable[[np.ndarray], np.nda
         return add(np.frombuffer(x.as_buffer(), kind.dtype) for batch in batches for x in batch.column(1))
 
     schema = "group long, total binary"
-    sums = blocks.select("entries").mapInArrow(first, schema).repartition(GROUPS, "group").mapInArrow(second, schema)
+    sums = blocks.select("entries").mapInArrow(first, schema).repartition("group").mapInArrow(second, schema)
     return sum(np.frombuffer(row.total, kind.dtype) for row in sums.collect()).reshape(kind.shape)
 
 
