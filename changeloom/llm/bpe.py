@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,6 +32,8 @@ from changeloom.llm.common import map_rows, table
 
 #: How byte-level BPE splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space, of which runs this long are encoded apart: the pattern would remember every place in them.
+BLANKS, LONG_RUN = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000", 1 << 16
 #: A chunk ends after about 2 ** CHUNK_BITS bytes, and never after fewer than CHUNK_LEAST.
 CHUNK_BITS, CHUNK_LEAST = 10, 256
 #: The rolling hash covers this many bytes.
@@ -55,12 +58,22 @@ class ByteBpe:
         of_char = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
         ranks = {bytes(of_char[c] for c in token): i for token, i in vocab.items() if token not in added}
         self._encoding = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
+        self._blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+        # Before a character, the last blank of a run belongs to what follows; before a special token, it does not.
+        special = "|".join(map(re.escape, added)) or "(?!)"
+        self._long_run = re.compile(f"[{BLANKS}]{{{LONG_RUN},}}(?=\\Z|{special})|[{BLANKS}]{{{LONG_RUN},}}(?=[{BLANKS}])")
         self.lengths = np.zeros(max([*ranks.values(), *added.values()]) + 1, np.int64)
         for token, i in [*ranks.items(), *((x.encode(), i) for x, i in added.items())]:
             self.lengths[i] = len(token)
 
     def encode(self, text: bytes) -> np.ndarray:
-        return self._encoding.encode_to_numpy(text.decode("utf-8", "replace"), allowed_special="all")
+        rest, found, at = text.decode("utf-8", "replace"), [], 0
+        for run in self._long_run.finditer(rest):
+            found += [self._encoding.encode_to_numpy(rest[at:run.start()], allowed_special="all"),
+                      self._blanks.encode_to_numpy(run.group())]
+            at = run.end()
+        last = self._encoding.encode_to_numpy(rest[at:], allowed_special="all")
+        return np.concatenate([*found, last]) if found else last
 
     def decode(self, ids: np.ndarray) -> str:
         return self._encoding.decode_bytes(ids.tolist()).decode("utf-8", "replace")
