@@ -25,7 +25,7 @@ from changeloom.llm.common import SPACES, let, split_words, stored, table
 LEAST_WORDS = 5
 
 
-def _halves(words: Column) -> Column:
+def _halves(words: Column) -> list[Column]:
     """Hashed keys of the words before and after the middle.
 
     The second pair is cut as for a line with one word less, so that a line
@@ -35,7 +35,7 @@ def _halves(words: Column) -> Column:
         middle = F.floor(size / 2).cast("int")
         return [F.xxhash64(size, F.lit(0), F.slice(words, F.lit(1), middle)),
                 F.xxhash64(size, F.lit(1), F.slice(words, middle + 1 + further, size))]
-    return F.array(*keys(F.size(words), 0), *keys(F.size(words) - 1, 1))
+    return [*keys(F.size(words), 0), *keys(F.size(words) - 1, 1)]
 
 
 def within_one_word(a: Column, b: Column) -> Column:
@@ -77,31 +77,35 @@ def _variants(lines: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    least_words: int = LEAST_WORDS) -> DataFrame:
     """``doc_id``, ``line_no`` (from 0) and ``near`` of every line to remove; ``near`` if no earlier line is equal."""
-    # Finds the last of the words asked for without splitting the whole line.
-    long_enough = f"^[{SPACES}]*+(?:[^{SPACES}]++[{SPACES}]++){{{least_words - 1}}}[^{SPACES}]"
+    # One number for the place of a line orders as its document and line number do, and lets Spark aggregate by hash.
+    # Lines of rows without an id come first.
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
+    at = (doc_id.cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("line_no")).cast("decimal(31,0)")
     lines = (docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line_no", "line"))
-             .where(F.col("line").rlike(f"[^{SPACES}]")).withColumn("line_id", F.unhex(F.md5(F.col("line").cast("binary")))))
-    at = F.struct("doc_id", "line_no")
-    keys = F.when(F.col("line").rlike(long_enough), let(split_words(F.col("line")), _halves))
-    first = stored(lines.select("line_id", at.alias("at"), keys.alias("halves"))
-                   .groupBy("line_id").agg(F.min("at").alias("at"), F.first("halves").alias("halves")), "line-firsts")
-    halves = first.select("line_id", "at", F.explode("halves").alias("half"))
+             .where(F.col("line").rlike(f"[^{SPACES}]"))
+             .select("doc_id", "line_no", at.alias("at"), "line", F.unhex(F.md5(F.col("line").cast("binary"))).alias("line_id")))
+    # Empty parts are removed by name, not by a function per word, so that the whole step is compiled.
+    split = lines.select("line_id", "at", F.array_remove(F.split("line", f"[{SPACES}]+"), "").alias("words"))
+    long_enough = F.size("words") >= least_words
+    halves = [F.when(long_enough, key).alias(f"half{i}") for i, key in enumerate(_halves(F.col("words")))]
+    names = [f"half{i}" for i in range(len(halves))]
+    first = stored(split.select("line_id", "at", *halves).groupBy("line_id").agg(
+        F.min("at").alias("at"), *(F.min(name).alias(name) for name in names)), "line-firsts")
+    halves = first.where(F.col(names[0]).isNotNull()).select("line_id", "at", F.explode(F.array(*names)).alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
     candidates = halves.join(shared, "half").select("line_id", "at").distinct()
-    close = stored(lines.join(candidates, "line_id").where(at == F.col("at"))
-                   .dropDuplicates(["line_id"]).select("line_id", "at", split_words(F.col("line")).alias("words")), "line-candidates")
+    close = stored(lines.join(candidates, ["line_id", "at"]).dropDuplicates(["line_id"])
+                   .select("line_id", "at", split_words(F.col("line")).alias("words")), "line-candidates")
     variants = _variants(close)
-    earliest = (variants.groupBy("key").agg(F.min(F.struct("at", "line_id")).alias("first"), F.count("*").alias("n"))
-                .where("n > 1").select("key", "first"))
-    pairs = (variants.join(earliest, "key").where(F.col("line_id") != F.col("first.line_id"))
-             .select("line_id", F.col("first.line_id").alias("other_id")).distinct())
+    earliest = variants.groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1")
+    pairs = variants.join(earliest, "key").where("at > first").select("line_id", "first").distinct()
     near = (pairs.join(close.select("line_id", "words"), "line_id")
-            .join(close.select(F.col("line_id").alias("other_id"), F.col("words").alias("other")), "other_id")
+            .join(close.select(F.col("at").alias("first"), F.col("words").alias("other")), "first")
             .where(within_one_word(F.col("words"), F.col("other"))).select("line_id").distinct())
-    verdict = first.select("line_id", "at").join(near.withColumn("near", F.lit(True)), "line_id", "left")
-    return (lines.select("line_id", "doc_id", "line_no").join(verdict, "line_id")
-            .where((at != F.col("at")) | F.col("near"))
-            .select("doc_id", "line_no", (at == F.col("at")).alias("near")))
+    verdict = first.select("line_id", F.col("at").alias("first")).join(near.withColumn("near", F.lit(True)), "line_id", "left")
+    return (lines.select("line_id", "doc_id", "line_no", "at").join(verdict, "line_id")
+            .where((F.col("at") > F.col("first")) | F.col("near"))
+            .select("doc_id", "line_no", (F.col("at") == F.col("first")).alias("near")))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
