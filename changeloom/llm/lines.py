@@ -25,17 +25,25 @@ from changeloom.llm.common import SPACES, let, split_words, stored, table
 LEAST_WORDS = 5
 
 
-def _halves(words: Column) -> list[Column]:
-    """Hashed keys of the words before and after the middle.
+def _tidied(line: Column) -> Column:
+    """The line's words joined by single blanks; most lines are so already, which plain searches find out faster."""
+    odd = line.startswith(" ") | line.endswith(" ")
+    for text in ("  ", "\t", "\v", "\f", "\r"):
+        odd = odd | line.contains(text)
+    return F.when(odd, F.trim(F.regexp_replace(line, f"[{SPACES}]+", " "))).otherwise(line)
+
+
+def _halves(line: Column, size: Column) -> list[Column]:
+    """Hashed keys of the words before and after the middle of a tidied line of ``size`` words.
 
     The second pair is cut as for a line with one word less, so that a line
     and the same line with a further word have a key in common.
     """
-    def keys(size: Column, further: int) -> list[Column]:
+    def keys(size: Column) -> list[Column]:
         middle = F.floor(size / 2).cast("int")
-        return [F.xxhash64(size, F.lit(0), F.slice(words, F.lit(1), middle)),
-                F.xxhash64(size, F.lit(1), F.slice(words, middle + 1 + further, size))]
-    return [*keys(F.size(words), 0), *keys(F.size(words) - 1, 1)]
+        words = lambda count: F.call_function("substring_index", line, F.lit(" "), count)
+        return [F.xxhash64(size, F.lit(0), words(middle)), F.xxhash64(size, F.lit(1), words(middle - size))]
+    return [*keys(size), *keys(size - 1)]
 
 
 def within_one_word(a: Column, b: Column) -> Column:
@@ -84,12 +92,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = (docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line_no", "line"))
              .where(F.col("line").rlike(f"[^{SPACES}]"))
              .select("doc_id", "line_no", at.alias("at"), "line", F.unhex(F.md5(F.col("line").cast("binary"))).alias("line_id")))
-    # Empty parts are removed by name, not by a function per word, so that the whole step is compiled.
-    split = lines.select("line_id", "at", F.array_remove(F.split("line", f"[{SPACES}]+"), "").alias("words"))
-    long_enough = F.size("words") >= least_words
-    halves = [F.when(long_enough, key).alias(f"half{i}") for i, key in enumerate(_halves(F.col("words")))]
+    tidy = lines.select("line_id", "at", _tidied(F.col("line")).alias("tidy"))
+    counted = tidy.select("*", (F.octet_length("tidy") - F.octet_length(F.replace("tidy", F.lit(" "), F.lit(""))) + 1).alias("n"))
+    halves = [F.when(F.col("n") >= least_words, key).alias(f"half{i}") for i, key in enumerate(_halves(F.col("tidy"), F.col("n")))]
     names = [f"half{i}" for i in range(len(halves))]
-    first = stored(split.select("line_id", "at", *halves).groupBy("line_id").agg(
+    first = stored(counted.select("line_id", "at", *halves).groupBy("line_id").agg(
         F.min("at").alias("at"), *(F.min(name).alias(name) for name in names)), "line-firsts")
     halves = first.where(F.col(names[0]).isNotNull()).select("line_id", "at", F.explode(F.array(*names)).alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
