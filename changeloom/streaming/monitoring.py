@@ -37,7 +37,7 @@ def start_change_rate(raw_streams, target: KeyedTable, checkpoint: str, query_na
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         target.merge(batch.select("topic", "window_start", "op", "changes",
-                                  F.lit(batch_id).cast("long").alias("_seq"), F.lit(False).alias("_deleted")), batch_id)
+                                  F.lit(batch_id).cast("long").alias("_seq"), F.lit(False).alias("_deleted")), target.number(batch_id))
 
     writer = (counts.writeStream.queryName(query_name).outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(upsert))

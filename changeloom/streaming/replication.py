@@ -63,17 +63,17 @@ def mirror_batch(spec: FeedSpec, target: KeyedTable, quarantine: str | None, key
     versions accumulate (the history job).
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch, number = batch.persist(), target.number(batch_id)
         try:
             decoded = decode(batch, spec)
             if quarantine:
-                write_quarantine(decoded, quarantine, batch_id)
+                write_quarantine(decoded, quarantine, number)
             log = to_changelog(valid(decoded), spec)
             if key_type:
                 log = log.withColumn(spec.key, F.col(spec.key).cast(key_type))
             if time_key:
                 log = log.withColumnRenamed("source_time", time_key)
-            target.merge(_changes(log, target.keys, target.values), batch_id)
+            target.merge(_changes(log, target.keys, target.values), number)
         finally:
             batch.unpersist()
     return apply
