@@ -14,6 +14,7 @@ settings.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +44,9 @@ def main(argv=None) -> None:
     parser.add_argument("--existing", help="Parquet table of the rows that a new MySQL mirror starts from")
     parser.add_argument("--work", help="folder of the checkpoint, quarantine and join state (default: <target>_work)")
     parser.add_argument("--interval", default="1 second")
+    parser.add_argument("--lateness", type=float, default=3600.0,
+                        help="seconds that records of a feed may be out of order; the join waits so long for earlier changes")
+    parser.add_argument("--upserts", action="store_true", help="join: write versioned rows and delete markers")
     args = parser.parse_args(argv)
 
     builder = SparkSession.builder.appName(f"changeloom-{args.job}")
@@ -52,9 +56,9 @@ def main(argv=None) -> None:
     work = args.work or f"{args.target.rstrip('/')}_work"
     trigger = Trigger(interval=args.interval)
     if args.job == "join":
+        join = streams.member_join(spark, args.target, work, lateness=dt.timedelta(seconds=args.lateness), upserts=args.upserts)
         q = streams.start_join(_source(spark, args, "mysql", "changeloom-join-left"),
-                               _source(spark, args, "sqlserver", "changeloom-join-right"),
-                               args.target, work, "join_to_olap", trigger)
+                               _source(spark, args, "sqlserver", "changeloom-join-right"), join, "join_to_olap", trigger)
     else:
         which = "sqlserver" if args.job == "sqlserver-mirror" else "mysql"
         target = {"mirror": lambda: streams.mysql_target(spark, args.target, args.existing),

@@ -13,10 +13,12 @@ A record is valid when:
   wrapper, ``payload`` is the object itself),
 * ``payload.op`` is ``c``, ``r``, ``u`` or ``d``,
 * ``after`` is an object for ``c``, ``r`` and ``u``; ``before`` for ``u`` and ``d``,
-* each required image has a key that is a JSON integer within INT range, every
-  other declared INT field is absent, null or such an integer, and every
-  declared STRING field is absent, null or a string,
-* ``source.ts_ms`` is an integer.
+* each required image has a key that is a JSON integer within the range of its
+  type, every other declared integer field is absent, null or such an integer,
+  and every declared STRING field is absent, null or a string,
+* ``source.ts_ms`` is an integer,
+* for feeds ordered by source position, ``source.file`` is a string and
+  ``source.pos`` and ``source.row`` are integers.
 
 Invalid records are never dropped silently: :func:`decode` keeps them with a
 ``reason`` so they can be quarantined, and :func:`valid` selects the rest.
@@ -40,7 +42,8 @@ _UNWRAPPED = "payload VARIANT"
 #: Short names of the rules, by how the reason for a rejection reads.
 REASON_CODES = {
     "malformed JSON": "not_json", "no %": "no_wrapper", "unknown op": "bad_op", "missing % image": "missing_image",
-    "%.id is not an INT": "bad_id", "source.ts_ms %": "bad_source_time", "%": "bad_field"}
+    "%.id is not an INT": "bad_id", "%.id is not a BIGINT": "bad_id", "source.ts_ms %": "bad_source_time",
+    "source position %": "bad_source_position", "%": "bad_field"}
 
 
 #: Fields of the envelope's ``source`` block that are read.
@@ -64,13 +67,13 @@ def _absent_or_null(value: SparkColumn) -> SparkColumn:
     return value.isNull() | F.is_variant_null(value)
 
 
-def _int_ok(value: SparkColumn) -> SparkColumn:
-    """A JSON integer (not a string, float or boolean) that fits in INT."""
-    return F.coalesce((F.schema_of_variant(value) == "BIGINT") & _typed(value, "int").isNotNull(), F.lit(False))
+def _int_ok(value: SparkColumn, kind: str = "INT") -> SparkColumn:
+    """A JSON integer (not a string, float or boolean) that fits in its type."""
+    return F.coalesce((F.schema_of_variant(value) == "BIGINT") & _typed(value, SPARK_TYPES[kind]).isNotNull(), F.lit(False))
 
 
 def _field_ok(value: SparkColumn, kind: str) -> SparkColumn:
-    return _absent_or_null(value) | (_int_ok(value) if kind == "INT" else F.schema_of_variant(value) == "STRING")
+    return _absent_or_null(value) | (F.schema_of_variant(value) == "STRING" if kind == "STRING" else _int_ok(value, kind))
 
 
 def _image_reasons(needed: dict[str, SparkColumn], spec: FeedSpec) -> SparkColumn:
@@ -78,12 +81,14 @@ def _image_reasons(needed: dict[str, SparkColumn], spec: FeedSpec) -> SparkColum
     def broken(rule, reason: str) -> list[SparkColumn]:
         return [F.when(needs & rule(F.col(f"_{image}")), F.lit(reason.format(image))) for image, needs in needed.items()]
 
+    called = {"INT": "an INT", "BIGINT": "a BIGINT", "STRING": "a string"}
+    kind = next(c.type for c in spec.columns if c.name == spec.key)
     checks = broken(lambda image: image.isNull(), "missing {} image")
-    checks += broken(lambda image: ~_int_ok(image[spec.key]), f"{{}}.{spec.key} is not an INT")
+    checks += broken(lambda image: ~_int_ok(image[spec.key], kind), f"{{}}.{spec.key} is not {called[kind]}")
     for col in spec.columns:
         if col.name != spec.key:
             checks += broken(lambda image, col=col: ~_field_ok(image[col.name], col.type),
-                             f"{{}}.{col.name} is not {'an INT' if col.type == 'INT' else 'a string'}")
+                             f"{{}}.{col.name} is not {called[col.type]}")
     return F.coalesce(*checks)
 
 
@@ -122,6 +127,8 @@ def decode(raw: DataFrame, spec: FeedSpec, keep_payload: bool = False) -> DataFr
     has_wrapper = F.col("_env.schema").isNotNull() | F.array_contains(
         F.json_object_keys(F.col("kafka_value").cast("string")), "schema") if spec.schema_include else F.lit(True)
     parsed = F.col("_env").isNotNull()
+    placed = F.coalesce(F.schema_of_variant(source["file"]) == "STRING", F.lit(False)) & _int_ok(source["pos"], "BIGINT") & _int_ok(
+        source["row"], "BIGINT")
 
     reason = (
         F.when(F.col("kafka_value").isNull(), F.lit(None))
@@ -133,6 +140,7 @@ def decode(raw: DataFrame, spec: FeedSpec, keep_payload: bool = False) -> DataFr
             _image_reasons({"before": needs_before, "after": needs_after}, spec),
             F.when(~F.coalesce(F.schema_of_variant(source["ts_ms"]) == "BIGINT", F.lit(False)),
                    F.lit("source.ts_ms is not an integer")),
+            *([F.when(~placed, F.lit("source position is incomplete"))] if spec.positioned else []),
         ))
     )
     source_ts = _typed(source["ts_ms"], "bigint")

@@ -2,21 +2,21 @@
 
 A feed declares the row columns it reads from the change envelope, in order.
 Fields bind by exact name; undeclared JSON fields are ignored and absent ones
-read as NULL. Only ``INT`` and ``STRING`` row columns are supported, which is
-what the captured member tables use.
+read as NULL. Row columns are ``INT``, ``BIGINT`` or ``STRING``, which is what
+the captured tables use.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-SPARK_TYPES = {"INT": "int", "STRING": "string"}
+SPARK_TYPES = {"INT": "int", "BIGINT": "bigint", "STRING": "string"}
 
 
 @dataclass(frozen=True)
 class Column:
     name: str
-    type: str  # "INT" or "STRING"
+    type: str  # one of SPARK_TYPES
 
     def __post_init__(self):
         if self.type not in SPARK_TYPES:
@@ -33,6 +33,8 @@ class FeedSpec:
     key: str = "id"
     schema_include: bool = True
     options: dict = field(default_factory=dict, hash=False, compare=False)
+    #: Whether changes are ordered by their position in the source's log, which every record must then name.
+    positioned: bool = False
 
     @property
     def column_names(self) -> list[str]:
@@ -42,7 +44,7 @@ class FeedSpec:
         """The same feed declaring a subset of its columns, in the given order."""
         by_name = {c.name: c for c in self.columns}
         return FeedSpec(self.name, self.topic, tuple(by_name[n] for n in names),
-                        self.key, self.schema_include, self.options)
+                        self.key, self.schema_include, self.options, self.positioned)
 
 
 def int_cols(*names: str) -> tuple[Column, ...]:
