@@ -35,13 +35,15 @@ def _flat_images(df: DataFrame, names: list[str]) -> list:
 def cdc_decode_envelope(spark: SparkSession, tables: str) -> DataFrame:
     """Valid MySQL member envelopes as typed before and after images; the others go to a quarantine folder."""
     spec = feeds.mirror_spec(feeds.MYSQL_MEMBERS)
-    found = feeds.decoded(spark, tables, feeds.MYSQL_ARCHIVE, spec)
-    invalid(found).select(*RECORD_ID, "kafka_value", "reason").dropDuplicates(RECORD_ID).write.parquet(
-        f"{new_work_dir(spark, 'cdc_decode_envelope')}/quarantine")
-    dec = valid(found)
-    flat = dec.select(*RECORD_ID, "op", *_flat_images(dec, spec.column_names), "source_ts_ms", "envelope_ts_ms")
-    # Collapse copies on the full record identity.
-    return flat.dropDuplicates(RECORD_ID).select(*DECODED_COLUMNS)
+    work = new_work_dir(spark, "cdc_decode_envelope")
+    found = feeds.decoded(spark, tables, feeds.MYSQL_ARCHIVE, spec).where("NOT is_tombstone")
+    # Decoded once and written; only invalid records keep their raw value.
+    flat = found.select(*RECORD_ID, "op", *_flat_images(found, spec.column_names), "source_ts_ms", "envelope_ts_ms", "valid",
+                        F.when(~F.col("valid"), F.col("kafka_value")).alias("kafka_value"), "reason").dropDuplicates(RECORD_ID)
+    flat.write.partitionBy("valid").parquet(f"{work}/decoded")
+    written = spark.read.schema(flat.schema).parquet(f"{work}/decoded")
+    written.where("NOT valid").select(*RECORD_ID, "kafka_value", "reason").write.parquet(f"{work}/quarantine")
+    return written.where("valid").select(*DECODED_COLUMNS)
 
 
 def quarantined(spark: SparkSession, tables: str) -> DataFrame:

@@ -117,22 +117,38 @@ def _daily_spans(spark: SparkSession, tables: str, offset_span: int | None = Non
 
 def daily_snapshot_rows(spark: SparkSession, tables: str, offset_span: int | None = None) -> DataFrame:
     """The MySQL member table at the end of every UTC day of the feed's source time."""
-    return _daily_spans(spark, tables, offset_span).select(
-        F.explode(F.sequence("start", "end")).alias("day"), "id", "uid", "name", "age")
+    return _each_day(_daily_spans(spark, tables, offset_span))
 
 
-def _by_day(rows: DataFrame, out: str) -> DataFrame:
-    """Write one folder per day, replacing the days that are there, and read all back."""
+def _each_day(spans: DataFrame) -> DataFrame:
+    return spans.select(F.explode(F.sequence("start", "end")).alias("day"), "id", "uid", "name", "age")
+
+
+def _by_day(rows: DataFrame, days: DataFrame, out: str) -> DataFrame:
+    """Write one folder for each of the feed's ``days``, replacing those that are there, and read all back.
+
+    A day without rows gets a folder too, so that rows of
+    an earlier run do not stay. Ids are never NULL.
+    """
     # A day is spread over several tasks, by id.
     part = F.pmod(F.xxhash64("id"), F.lit(FILES_PER_DAY))
-    (rows.repartition("day", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One row without an id keeps the folder of a day; it is not read back.
+    kept = rows.unionByName(days.select("day"), allowMissingColumns=True)
+    (kept.repartition("day", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(out))
-    return rows.sparkSession.read.schema(rows.schema).parquet(out).select(rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(out).select(rows.columns).where("id IS NOT NULL")
+
+
+def _days(spans: DataFrame) -> DataFrame:
+    """All days from the first on which a row is live to the feed's last."""
+    return spans.groupBy("last_day").agg(F.min("start").alias("first")).select(
+        F.explode(F.sequence("first", "last_day")).alias("day"))
 
 
 def daily_snapshots(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Write one folder per day (replacing that day's folder on rerun) and read them back."""
-    return _by_day(daily_snapshot_rows(spark, tables), out or new_work_dir(spark, "daily_snapshots"))
+    spans = _daily_spans(spark, tables)
+    return _by_day(_each_day(spans), _days(spans), out or new_work_dir(spark, "daily_snapshots"))
 
 
 def daily_delta_export(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -149,7 +165,7 @@ def daily_delta_export(spark: SparkSession, tables: str, out: str | None = None)
         F.any_value("new", F.lit(True)).alias("new"), F.any_value("old", F.lit(True)).alias("old"))
     change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
     deltas = days.where(~F.col("new").eqNullSafe(F.col("old"))).select("day", "id", change.alias("change"), "new.*")
-    return _by_day(deltas, out or new_work_dir(spark, "daily_delta_export"))
+    return _by_day(deltas, _days(spans), out or new_work_dir(spark, "daily_delta_export"))
 
 
 def live_row_count_timeline(spark: SparkSession, tables: str, offset_span: int | None = None) -> DataFrame:

@@ -84,14 +84,15 @@ def tombstone_audit(spark: SparkSession, tables: str, offset_span: int | None =
 
 def embedded_schema_versions(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct after-image field lists declared in envelope schemas, per topic."""
-    schema = ("schema STRUCT<fields: ARRAY<STRUCT<field: STRING, fields: ARRAY<STRUCT<field: STRING>>>>>, "
-              "_corrupt_record STRING")
+    schema = "ARRAY<STRUCT<schema: STRUCT<fields: ARRAY<STRUCT<field: STRING, fields: ARRAY<STRUCT<field: STRING>>>>>>>"
     parts = []
     for archive, _ in feeds.topic_feeds():
         raw = feeds.raw_topic(spark, tables, archive)
-        env = F.from_json(F.col("kafka_value").cast("string"), schema, {"mode": "PERMISSIVE"})
-        parsed = raw.select(*RECORD_ID, "kafka_timestamp", F.inline(F.array(F.struct(env.alias("e"))))).where(
-            F.col("e").isNotNull() & F.col("e._corrupt_record").isNull() & F.col("e.schema").isNotNull())
+        # As the only element of an array, an object followed by other text does not parse; nor do single quotes.
+        text = F.concat(F.lit("["), F.col("kafka_value").cast("string"), F.lit("]"))
+        one = F.from_json(text, schema, {"allowSingleQuotes": "false"})
+        parsed = raw.select(*RECORD_ID, "kafka_timestamp", F.inline(F.array(F.struct(one.alias("one"))))).where(
+            "size(one) = 1").select(*RECORD_ID, "kafka_timestamp", F.get("one", F.lit(0)).alias("e")).where("e.schema IS NOT NULL")
         after = F.filter(F.col("e.schema.fields"), lambda f: f["field"] == "after")
         fields = F.transform(F.coalesce(F.get(after, 0)["fields"], F.array()), lambda f: f["field"])
         # Copies collapse after parsing, on narrow rows.

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.sinks.runs import RUN, batch_number
+from changeloom.sinks.runs import RUN, batch_number, marks
 
 # Log position of a change: offset, before (0) or after (1) image, partition.
 SEQ_TYPE = "struct<kafka_offset: bigint, image_seq: int, kafka_partition: int>"
@@ -63,6 +63,10 @@ class KeyedTable:
         """The number under which to merge a batch of the streaming query that runs, or of the one given."""
         return batch_number(self.spark, self.path, batch_id, query)
 
+    def last_batch(self) -> int:
+        """Number of the last batch merged; -1 before the first."""
+        return max(int(name.split("=")[1]) for name in marks(self.spark, f"{self.path}/changes") if "=" in name)
+
     def changes(self, before: int | None = None) -> DataFrame:
         """All changes as they came, with their ``batch``; only those before a batch if it is given."""
         found = self.spark.read.schema(f"{self.schema}, batch BIGINT").parquet(f"{self.path}/changes").withColumn(

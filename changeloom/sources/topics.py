@@ -23,6 +23,10 @@ RAW_SCHEMA = ("kafka_key BINARY, kafka_value BINARY, topic STRING, kafka_partiti
               "kafka_offset BIGINT, kafka_timestamp TIMESTAMP_NTZ, timestamp_type INT")
 
 
+#: Most bytes of an archive's files in one micro-batch; a single larger file is a batch of its own.
+BATCH_BYTES = 1 << 36
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """A bounded read of an archived topic, from its earliest offset."""
     return spark.read.parquet(path).select(*RAW_COLUMNS)
@@ -31,10 +35,13 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def stream_archive(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """An archived topic read as a stream from its earliest file; files added
     later are followed. ``path`` is a folder of archive files, or one file,
-    which is followed through its folder with a name filter."""
+    which is followed through its folder with a name filter. A long backlog is
+    read over several micro-batches of ``BATCH_BYTES``, or of so many files."""
     reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     folder, name_filter = folder_and_filter(spark, path)
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
