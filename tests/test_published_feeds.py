@@ -108,7 +108,7 @@ def test_every_registered_feed_is_replicated(spark, tables):
     found = {}
     for r in catalog_jobs.catalog_replicate_all(spark, tables).collect():
         found.setdefault((r.database_name, r.table_name), {})[r.id] = tuple(r.row_values)
-    report = catalog_jobs.register_feed_catalog(spark, tables).where("registered AND topic IS NOT NULL").collect()
+    report = catalog_jobs.register_feed_catalog(spark, tables, f"of{abs(hash(tables))}").where("registered AND topic IS NOT NULL").collect()
     definitions = {(d["database_name"], d["table_name"], d["topic"], tuple(c["column_name"] for c in d["columns"])): d["columns"]
                    for d in bf.load(os.path.join(tables, "feed_catalog.parquet"))}
     archives = [bf.load(os.path.join(tables, f"{name}.parquet")) for name in ("mysql_topic", "sqlserver_topic")]
