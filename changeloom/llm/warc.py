@@ -15,6 +15,7 @@ that share an id are written one by one; those without one are responses.
 Records of all types are read. The payload is what follows the HTTP head, or
 the whole block where there is none; a chunked body is put together. Revisits
 have no payload, and their size is the one that the HTTP head gives, if any.
+A task holds one packed file and its largest record, however long.
 """
 
 from __future__ import annotations
@@ -22,46 +23,52 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
-import io
 import re
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.llm.common import table
+from changeloom.llm.common import let, stored, table
 from changeloom.session import new_work_dir
 
 RECORD_END = "\r\n\r\n"
-MARKER = re.compile(rb"WARC/1\.[01]\r\n")
+MARKER, MARKER_BYTES = re.compile(rb"WARC/1\.[01]\r\n"), 10
 LENGTH = re.compile(rb"\r?\nContent-Length:[ \t]*(\d+)[ \t]*\r?\n", re.IGNORECASE)
 CHUNKED = re.compile(rb"\nTransfer-Encoding:[^\n]*\bchunked\b", re.IGNORECASE)
 CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 HEAD_END = re.compile(rb"\r?\n\r?\n")
 ID_PREFIX = "urn:page:"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-#: Bounds the size of an archive file, which one task reads.
-RECORDS_PER_FILE = 5000
+#: Bytes of payload in an archive file, on average at most, and its most records.
+FILE_BYTES, RECORDS_PER_FILE = 1 << 28, 50_000
+#: Unpacked bytes that are searched at once, and bytes of payload after which records are passed on.
+PIECE = 1 << 24
 
 
 def base32_sha1(data: Column) -> Column:
     """SHA-1 as WARC writes it: in base 32, letters first."""
-    digits = F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: F.lpad(
-        F.conv(F.substring(F.sha1(data), i * 5 + 1, F.lit(5)), 16, 32), 4, "0"))
-    return F.translate(F.array_join(digits, ""), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    digits = let(F.sha1(data), lambda sha1: F.concat(*(
+        F.lpad(F.conv(F.substring(sha1, i + 1, 5), 16, 32), 4, "0") for i in range(0, 40, 5))))
+    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str, url_col: str, payload_col: str,
                    date: str = "1970-01-01T00:00:00Z", least_bytes: int = 0) -> None:
     """Write gzipped WARC files; payloads of fewer than ``least_bytes`` are never revisits."""
-    payload = F.coalesce(F.col(payload_col), F.lit(""))
+    payload, size = F.coalesce(F.col(payload_col), F.lit("")), F.octet_length("payload")
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload")).withColumn(
         "digest", base32_sha1(F.col("payload").cast("binary")))
-    first = rows.groupBy("digest").agg(F.min("id").alias("first"))
-    size = F.octet_length("payload")
-    revisit = (F.col("id") != F.col("first")) & (size >= least_bytes)
+    # Copies are found on narrow rows; whole pages are only dealt to files, evenly even if most are copies.
+    narrow = stored(rows.select("id", "digest", size.alias("size")), "page-digests")
+    first = narrow.groupBy("digest").agg(F.min("id").alias("first"))
+    copies = narrow.join(first, "digest").where((F.col("id") != F.col("first")) & (F.col("size") >= least_bytes)).select(
+        "id", "digest", "first").distinct()
+    files = max((narrow.agg(F.sum("size")).first()[0] or 0) // FILE_BYTES + 1, pages.sparkSession.sparkContext.defaultParallelism)
+    revisit = F.col("first").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), size,
                     F.lit("\r\n\r\n"))
     block = F.when(revisit, http).otherwise(F.concat(http, "payload"))
@@ -76,20 +83,30 @@ def write_archives(pages: DataFrame, path: str, id_col: str, url_col: str, paylo
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         F.lit("Content-Type: application/http;msgtype=response\r\n"),
         line("Content-Length", F.octet_length(block)), F.lit("\r\n"), block)
-    (rows.join(first, "digest").select(record.alias("value")).write.option("lineSep", RECORD_END)
+    (rows.repartition(files, "id", "digest").join(copies, ["id", "digest"], "left").select(record.alias("value"))
+     .write.option("lineSep", RECORD_END)
      .option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
-def candidates(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Where records may start, and where the record after each would start."""
-    starts, following = [], []
-    for found in MARKER.finditer(data):
-        head_end = data.find(b"\r\n\r\n", found.start())
-        length = LENGTH.search(data, found.start(), head_end + 2) if head_end >= 0 else None
-        if length:
-            starts.append(found.start())
-            following.append(head_end + 4 + int(length[1]) + len(RECORD_END))
-    return np.array(starts, np.int64), np.array(following, np.int64)
+def candidates(file: BinaryIO, piece: int = PIECE) -> tuple[np.ndarray, np.ndarray, int]:
+    """Where records may start, where the record after each would start, and the size of the file."""
+    starts, following, data, before = [], [], b"", 0
+    while new := file.read(piece):
+        data += new
+        # A marker at the end of the data may go on in the next piece, and so may a head.
+        keep_from = max(len(data) - MARKER_BYTES + 1, 0)
+        for found in MARKER.finditer(data):
+            head_end = data.find(b"\r\n\r\n", found.start())
+            if head_end < 0:
+                keep_from = min(keep_from, found.start())
+                break
+            length = LENGTH.search(data, found.start(), head_end + 2)
+            if length:
+                starts.append(before + found.start())
+                following.append(before + head_end + 4 + int(length[1]) + len(RECORD_END))
+            keep_from = max(keep_from, found.end())
+        data, before = data[keep_from:], before + keep_from
+    return np.array(starts, np.int64), np.array(following, np.int64), before + len(data)
 
 
 def reachable(starts: np.ndarray, following: np.ndarray) -> np.ndarray:
@@ -126,8 +143,8 @@ def _has_digest(data: bytes, digest: str) -> bool:
     return kind.lower() not in ("", "sha1") or value.upper() in (base64.b32encode(found.digest()).decode(), found.hexdigest().upper())
 
 
-def _record(data: bytes, start: int, end: int) -> tuple:
-    head, _, block = data[start:end - len(RECORD_END)].partition(b"\r\n\r\n")
+def _record(data: bytes) -> tuple:
+    head, _, block = data.removesuffix(RECORD_END.encode()).partition(b"\r\n\r\n")
     lines = re.sub(r"\r\n[ \t]+", " ", head.decode("utf-8", "replace")).split("\r\n")[1:]
     fields = {name.lower(): value.removeprefix(" ") for name, _, value in (x.partition(":") for x in lines)}
     kind, digest = fields["warc-type"], fields.get("warc-payload-digest")
@@ -155,19 +172,29 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         ("refers_to", pa.string()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()),
                         ("payload", pa.binary())])
 
+    def batch_of(records: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(x, f.type) for x, f in zip(zip(*records, strict=True), schema, strict=True)], schema=schema)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column(0):
-                # Many archives hold each record as a gzip member of its own; this reads all members in one pass.
-                data = gzip.GzipFile(fileobj=io.BytesIO(content.as_py())).read()
-                starts, following = candidates(data)
-                true = reachable(starts, following)
-                spans = list(zip(starts[true].tolist(), following[true].tolist(), strict=True))
-                if (spans[-1][1] if spans else 0) != len(data):
-                    raise ValueError(f"no record starts at offset {spans[-1][1] if spans else 0}")
-                for k in range(0, len(spans), 500):
-                    columns = zip(*(_record(data, *span) for span in spans[k:k + 500]), strict=True)
-                    yield pa.record_batch([pa.array(x, f.type) for x, f in zip(columns, schema, strict=True)], schema=schema)
+        for content in (x for batch in batches for x in batch.column(0)):
+            packed = pa.BufferReader(content.as_buffer())
+            # Many archives hold each record as a gzip member of its own; this reads all members in one pass.
+            starts, following, size = candidates(gzip.GzipFile(fileobj=packed))
+            true = reachable(starts, following)
+            end = int(following[true][-1]) if true.any() else 0
+            if end != size:
+                raise ValueError(f"no record starts at offset {end}")
+            packed.seek(0)
+            # The true records follow each other without a gap, so a second pass reads them one by one.
+            file, records, held = gzip.GzipFile(fileobj=packed), [], 0
+            for length in (following - starts)[true].tolist():
+                records.append(_record(file.read(length)))
+                held += length
+                if held >= PIECE or len(records) == 500:
+                    yield batch_of(records)
+                    records, held = [], 0
+            if records:
+                yield batch_of(records)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
     return files.select("content").mapInArrow(
