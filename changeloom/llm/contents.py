@@ -26,6 +26,8 @@ from changeloom.llm.common import stored, table
 SPLITTER_CHARS = 64
 #: Sampled rows for each bucket.
 SAMPLE_PER_BUCKET = 20
+#: Bytes of text in a bucket, on average at most.
+BUCKET_BYTES = 1 << 26
 
 
 def normalise(text: Column) -> Column:
@@ -33,9 +35,8 @@ def normalise(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _splitters(texts: DataFrame, buckets: int) -> Counter:
+def _splitters(texts: DataFrame, rows: int, buckets: int) -> Counter:
     """Quantiles of a sample of leading characters, with how many quantiles fall on each."""
-    rows = texts.count()
     share = min(1.0, SAMPLE_PER_BUCKET * buckets / max(rows, 1))
     head = F.substring("text", 1, SPLITTER_CHARS)
     sample = sorted(row[0] for row in texts.select(normalise(head)).sample(share, seed=7).toLocalIterator())
@@ -61,15 +62,17 @@ def duplicate_groups(rows: DataFrame, id_col: str, text_col: str, keep: str = "s
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be smallest or largest, not {keep!r}")
     spark = rows.sparkSession
-    buckets = buckets or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = rows.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    splitters = _splitters(texts, buckets)
+    n_rows, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (size or 0) // BUCKET_BYTES)
+    splitters = _splitters(texts, n_rows, buckets or 2 * tasks)
     ordered = sorted(splitters)
     # Rows at or after a splitter that took several quantiles are spread over as many tasks.
     spread = F.lit([1] + [splitters[x] for x in ordered])
     dealt = (texts.select("id", normalise(F.col("text")).alias("text"))
              .withColumn("bucket", _position(F.substring("text", 1, SPLITTER_CHARS), ordered))
-             .withColumn("part", F.pmod(F.xxhash64("id"), F.get(spread, F.col("bucket")))))
+             .withColumn("part", F.pmod(F.xxhash64("id"), F.get(spread, F.col("bucket"))))
+             .repartition(tasks, "bucket", "part"))
     order = Window.partitionBy("bucket", "part").orderBy("text", "id")
     same_text = F.coalesce(F.col("text") == F.lag("text").over(order), F.lit(False))
     compared = dealt.select(
@@ -85,7 +88,9 @@ def duplicate_groups(rows: DataFrame, id_col: str, text_col: str, keep: str = "s
         best("id").alias("keep_id"), F.count("*").alias("n"))
     groups = runs.groupBy("bucket", "text_sha256").agg(
         best("keep_id").alias("keep_id"), F.sum("n").alias("group_size"))
-    return compared.join(groups, ["bucket", "text_sha256"]).select(
+    # Rows look their group up by run, so that the copies of a very common text stay dealt over many tasks.
+    found = runs.select("bucket", "part", "run", "text_sha256").join(groups, ["bucket", "text_sha256"])
+    return compared.drop("text_sha256").join(found, ["bucket", "part", "run"]).select(
         "id", "keep_id", "group_size",
         (F.col("id").eqNullSafe(F.col("keep_id")) & ~F.col("again")).alias("kept"), "text_sha256")
 
