@@ -5,7 +5,9 @@ part of their bits. Bits that go together are put into one part; how many
 differing bits each part must allow for is chosen by dynamic programming on
 the number of candidates expected from statistics of all fingerprints.
 Fingerprints that share a part with the allowed bits masked out meet in one
-bucket, where their full distance is verified.
+bucket, where their full distance is verified. A crowded bucket is split by the
+same principle: the bits outside its part make further parts, one more than the
+bound, so that any two of its fingerprints within the bound also agree on one of them.
 
 Defined results for odd input: texts without words, NULL included, have
 fingerprint zero and are linked like others. Rows that share an id are one
@@ -22,7 +24,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.llm.common import stored, table
@@ -32,6 +34,8 @@ BITS = 64
 SEED = 42
 #: Relative costs of sending one more row to a bucket and of comparing one pair there.
 ROW_COST, PAIR_COST = 100.0, 1.0
+#: A bucket with more fingerprints than this is split by further bits.
+CROWDED = 20_000
 #: Pairs found in a bucket are merged after so many.
 MERGE_AT = 1 << 20
 
@@ -179,7 +183,13 @@ def _links(keys: np.ndarray, values: np.ndarray, nodes: np.ndarray, bound: int)
     return ids[moved], ids[labels[moved]]
 
 
-def near_links(values: DataFrame, masks: list[int], bound: int) -> DataFrame:
+def finer_masks(mask: int, bound: int) -> list[int]:
+    """``mask`` with each of ``bound`` + 1 parts of the other bits; fingerprints within the bound that agree on it agree on one of these."""
+    free = [b for b in range(BITS) if not mask >> b & 1]
+    return [mask | sum(1 << b for b in free[i::bound + 1]) for i in range(bound + 1)]
+
+
+def near_links(values: DataFrame, masks: list[int], bound: int, crowded: int = CROWDED) -> DataFrame:
     """Edges that connect all ``node``s whose ``fingerprint``s are linked, without listing every pair."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.empty(0, np.int64)] * 3
@@ -196,11 +206,20 @@ def near_links(values: DataFrame, masks: list[int], bound: int) -> DataFrame:
         a, b = _links(*held, bound)
         yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
 
-    signed = F.lit([m - (1 << BITS) if m >> (BITS - 1) else m for m in masks])
-    mask = F.explode(signed).alias("mask")
-    keyed = values.select("fingerprint", "node", mask).select(
-        F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("key"), "fingerprint", "node")
-    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long")
+    def signed(of: list[int]) -> Column:
+        return F.lit([m - (1 << BITS) if m >> (BITS - 1) else m for m in of])
+
+    def bucket(mask: str) -> Column:
+        return F.xxhash64(mask, F.col("fingerprint").bitwiseAND(F.col(mask))).alias("key")
+
+    keyed = values.select("fingerprint", "node", F.posexplode(signed(masks)).alias("at", "mask")).select(
+        bucket("mask"), "fingerprint", "node", "at")
+    full = stored(keyed.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > crowded).select("key"), "simhash-crowded")
+    if not full.isEmpty():
+        finer = F.get(F.array(*(signed(finer_masks(m, bound)) for m in masks)), F.col("at"))
+        split = keyed.join(full, "key", "left_semi").select("fingerprint", "node", F.explode(finer).alias("mask"))
+        keyed = keyed.join(full, "key", "left_anti").drop("at").union(split.select(bucket("mask"), "fingerprint", "node"))
+    return keyed.select("key", "fingerprint", "node").repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
