@@ -34,7 +34,7 @@ def _exponent(totals: DataFrame, holds: Callable[[dict], bool]) -> float:
     Each round asks Spark for the sums at several exponents at once.
     """
     low, high = 0.0, 1.0
-    for _ in range(ROUNDS):
+    for turn in range(ROUNDS):
         tried = [low + (high - low) * i / TRIED for i in range(TRIED + 1)]
         power = [F.pow("n_words", F.lit(t)) for t in tried]
         row = totals.agg(
@@ -43,6 +43,8 @@ def _exponent(totals: DataFrame, holds: Callable[[dict], bool]) -> float:
             *(F.sum(p * F.log("n_words")).alias(f"l{i}") for i, p in enumerate(power))).first()
         fits = [holds({"exponent": t, "least": row["least"], "most": row["most"], "all": row["all"],
                        "z": row[f"z{i}"], "log": row[f"l{i}"]}) for i, t in enumerate(tried)]
+        if turn == 0 and True not in fits:
+            raise ValueError("even the natural mixture of these sources breaks the limit: allow more passes, more entropy or a smaller budget")
         at = fits.index(True) if True in fits else TRIED
         if at == 0:
             return tried[0]
@@ -56,7 +58,8 @@ def plan_mixture(totals: DataFrame, most_passes: float | None = None, entropy: f
 
     Give either the most passes over any source or the entropy (in nats) of
     the weights. Without a ``budget`` of words, the mixture is as large as it
-    takes to use every document once.
+    takes to use every document once. A limit that even the natural mixture
+    breaks is an error. An entropy beyond that of equal weights gives equal weights.
     """
     if (most_passes is None) == (entropy is None):
         raise ValueError("give either most_passes or entropy")

@@ -5,11 +5,14 @@ shard thus depends on the key and the shard weights alone, and a further
 shard only takes the keys for which its own score is the best.
 
 Defined results for odd input: NULL keys form one key; rows that share a key
-share a shard and get slots of their own.
+share a shard and get slots of their own, in the order of a hash of their
+other columns. Maps and variants have no hash: rows that differ in nothing else
+get their slots in any order.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -46,7 +49,8 @@ def assign_shards(rows: DataFrame, key: str, weights: Sequence[float]) -> DataFr
     sizes = placed.groupBy("shard", "block").agg(F.count("*").alias("n"))
     before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("shard", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    within = Window.partitionBy("shard", "block").orderBy("key", F.xxhash64("row"))
+    hashed = [F.col("row")[f.name] for f in rows.schema if not re.search(r"\b(map<|variant\b)", f.dataType.simpleString())]
+    within = Window.partitionBy("shard", "block").orderBy("key", F.xxhash64(*hashed))
     numbered = placed.withColumn("place", F.row_number().over(within) - 1).join(starts, ["shard", "block"])
     kept = [F.col("row")[name].alias(name) for name in rows.columns if name not in ("shard", "slot")]
     return numbered.select(*kept, F.col("shard"), (F.col("start") + F.col("place")).alias("slot"))

@@ -156,7 +156,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str, window
         yield doc_id, len(words), len(words) - int(left.sum()), kept
 
     text = F.coalesce(F.col(text_col), F.lit(""))
-    key = F.unhex(F.md5(F.concat_ws("\n", F.col(id_col).cast("string"), text).cast("binary")))
+    # Only keys of rows with an id start with the mark, so no text can stand for an id and a text.
+    marked_id = F.coalesce(F.concat(F.lit("#"), F.col(id_col).cast("string")), F.lit(""))
+    key = F.unhex(F.md5(F.concat(marked_id, F.lit("\n"), text).cast("binary")))
     # The only shuffle of whole texts, compressed; the steps below read it again.
     packed = map_rows(docs.select(key.alias("key"), F.col(id_col).cast("long").alias("doc_id"), text.cast("binary")),
                       "key binary, doc_id long, packed binary", pack).where("key IS NOT NULL").repartition("key")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from changeloom.llm.common import let, stored
 
 #: What ``schema_of_variant`` says of the values that a JSON schema type allows.
-JSON_TYPES = {"string": ("STRING",), "integer": ("BIGINT",), "number": ("BIGINT", "DOUBLE", "DECIMAL"), "boolean": ("BOOLEAN",),
+JSON_TYPES = {"string": ("STRING",), "integer": ("BIGINT", "DECIMAL", "DOUBLE"), "number": ("BIGINT", "DOUBLE", "DECIMAL"), "boolean": ("BOOLEAN",),
               "array": ("ARRAY",), "object": ("OBJECT",), "null": ("VOID",)}
 #: Schema keywords that are checked, and those that only describe.
 CHECKED = {"type", "enum", "properties", "required", "items", "additionalProperties"}
@@ -47,11 +47,20 @@ def _check_schema(schema: Mapping) -> None:
 def _has_type(value: Column, schema: Mapping) -> Column:
     types = schema.get("type", list(JSON_TYPES))
     fits = F.lit(False)
-    for allowed in (x for t in ([types] if isinstance(types, str) else types) for x in JSON_TYPES[t]):
-        fits = fits | F.schema_of_variant(value).startswith(allowed)
+    for name in [types] if isinstance(types, str) else types:
+        for allowed in JSON_TYPES[name]:
+            found = F.schema_of_variant(value).startswith(allowed)
+            # 5.0 and 1e3 are whole numbers too.
+            fits = fits | (found & _is_whole(value, allowed) if name == "integer" and allowed != "BIGINT" else found)
     return fits
 
 
+def _is_whole(value: Column, kind: str) -> Column:
+    if kind == "DECIMAL":
+        return F.schema_of_variant(value).endswith(",0)")
+    return F.coalesce(F.try_variant_get(value, "$", "double") % 1 == 0, F.lit(False))
+
+
 def _members(value: Column) -> Column:
     """The members of a JSON object by name; NULL for other values."""
     return F.when(F.schema_of_variant(value).startswith("OBJECT"), F.try_variant_get(value, "$", "map<string,variant>"))
