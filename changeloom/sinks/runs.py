@@ -8,15 +8,31 @@ its batches are numbered after those of all runs that began before.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 #: Batch numbers set aside for one run.
 RUN = 1 << 32
+#: The property of a thread that names its run.
+RUN_NAME = "changeloom.run"
 
 
 def current_query(spark: SparkSession) -> str:
     """Id of the streaming query whose batch is being written; it lasts as long as the query's checkpoint."""
-    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+    context = spark.sparkContext
+    return context.getLocalProperty(RUN_NAME) or context.getLocalProperty("sql.streaming.queryId") or "none"
+
+
+@contextmanager
+def named_run(spark: SparkSession, name: str) -> Iterator[None]:
+    """Batches written inside belong to the run ``name`` instead of a streaming query."""
+    spark.sparkContext.setLocalProperty(RUN_NAME, name)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(RUN_NAME, None)
 
 
 def _files(spark: SparkSession, folder: str) -> tuple[object, list[str]]:
