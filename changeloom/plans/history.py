@@ -13,7 +13,7 @@ from changeloom.operators.materialize import as_of, latest_by_key, log_order
 from changeloom.operators.ordered import Carry, carry, offset_chunk
 from changeloom.operators.timeline import deciding_spans, hour_steps, live_per_hour
 from changeloom.plans import feeds
-from changeloom.session import new_work_dir
+from changeloom.session import checkpoint_root, new_work_dir
 
 # The instant the point-in-time reports rebuild tables at, UTC wall time.
 AS_OF_DEFAULT = dt.datetime(2024, 3, 7, 12, 0, 0)
@@ -175,37 +175,49 @@ def live_row_count_timeline(spark: SparkSession, tables: str, offset_span: int |
     return live_per_hour(steps[0].unionByName(steps[1]))
 
 
-def key_change_chains(spark: SparkSession, tables: str, checkpoint_every: int = 8) -> DataFrame:
+def chain_ends(edges: DataFrame) -> DataFrame:
+    """``start_id``, ``cur`` (the last id) and ``hops`` for every id of ``src`` that is no ``dst``.
+
+    ``src`` is unique. Each round doubles how far every id looks ahead, so a
+    chain takes as many rounds as its length has binary digits. What is then left
+    leads into a circle and stops before the first id that would come again.
+    """
+    checkpoint_root(edges.sparkSession)
+    edges = edges.where("src IS NOT NULL AND dst IS NOT NULL").checkpoint()
+    goes_on = edges.select(F.col("src").alias("dst"), F.lit(True).alias("moving"))
+    heads = edges.join(goes_on, "dst", "left").select(
+        "src", F.col("dst").alias("cur"), F.lit(1).alias("hops"), F.coalesce("moving", F.lit(False)).alias("moving")).checkpoint()
+    waiting = -1
+    while (left := heads.where("moving").count()) not in (0, waiting):
+        waiting = left
+        ahead = heads.select(F.col("src").alias("cur"), F.col("cur").alias("next"), F.col("hops").alias("more"), F.col("moving").alias("on"))
+        heads = heads.where("NOT moving").union(heads.where("moving").join(ahead, "cur").select(
+            "src", F.col("next").alias("cur"), (F.col("hops") + F.col("more")).alias("hops"), F.col("on").alias("moving"))).checkpoint()
+    starts = heads.join(edges.select(F.col("dst").alias("src")).distinct(), "src", "left_anti").withColumnRenamed("src", "start_id")
+    ended = starts.where("NOT moving").select("start_id", "cur", "hops")
+    circling = starts.where("moving").select("start_id")
+    return ended if circling.isEmpty() else ended.union(_before_circles_close(edges, circling))
+
+
+def _before_circles_close(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Where the walk from each start would come to an id again, found one edge at a time."""
+    walkers = starts.select("start_id", F.col("start_id").alias("cur"), F.array("start_id").alias("seen"), F.lit(True).alias("moving"))
+    while not walkers.where("moving").isEmpty():
+        moves = ~F.array_contains("seen", F.col("dst"))
+        walkers = walkers.where("NOT moving").union(walkers.where("moving").join(edges, F.col("cur") == F.col("src")).select(
+            "start_id", F.when(moves, F.col("dst")).otherwise(F.col("cur")).alias("cur"),
+            F.when(moves, F.array_append("seen", F.col("dst"))).otherwise(F.col("seen")).alias("seen"), moves.alias("moving"))).checkpoint()
+    return walkers.select("start_id", "cur", (F.size("seen") - 1).alias("hops"))
+
+
+def key_change_chains(spark: SparkSession, tables: str) -> DataFrame:
     """For each id that started a chain of key changes, the id its row finally carries."""
     spec = feeds.mirror_spec(feeds.MYSQL_MEMBERS)
     dec = feeds.distinct_decoded(spark, tables, feeds.MYSQL_ARCHIVE, spec, ["valid", "op", "before", "after"])
     moves = dec.where("valid AND op = 'u' AND before.id <> after.id")
     edges = moves.groupBy(F.col("before.id").alias("src")).agg(
-        F.max_by(F.col("after.id"), F.struct("kafka_offset", "kafka_partition")).alias("dst")).cache()
-    targets = edges.select(F.col("dst").alias("src")).distinct()
-    walkers = (edges.join(targets, "src", "left_anti")
-               .select(F.col("src").alias("start_id"), F.col("src").alias("cur"),
-                       F.lit(0).alias("hops"), F.array("src").alias("seen"), F.lit(True).alias("moving")))
-    # Key changes are rare, so each step is a small join; a step moves every
-    # walker one edge and the loop ends when none can move.
-    steps = 0
-    while True:
-        step = walkers.join(edges, walkers["cur"] == edges["src"], "left")
-        can_move = F.col("moving") & F.col("dst").isNotNull() & ~F.array_contains("seen", F.col("dst"))
-        walkers = step.select(
-            "start_id",
-            F.when(can_move, F.col("dst")).otherwise(F.col("cur")).alias("cur"),
-            (F.col("hops") + F.when(can_move, 1).otherwise(0)).alias("hops"),
-            F.when(can_move, F.array_append("seen", F.col("dst"))).otherwise(F.col("seen")).alias("seen"),
-            can_move.alias("moving"))
-        steps += 1
-        if steps % checkpoint_every == 0:
-            walkers = walkers.checkpoint()
-        else:
-            walkers = walkers.cache()
-        if walkers.where("moving").limit(1).count() == 0:
-            break
+        F.max_by(F.col("after.id"), F.struct("kafka_offset", "kafka_partition")).alias("dst"))
     current = latest_by_key(feeds.changelog(spark, tables, feeds.MYSQL_ARCHIVE, spec), ["id"], [])
-    return (walkers.join(current.select(F.col("id").alias("cur"), F.lit(True).alias("_live")), "cur", "left")
+    return (chain_ends(edges).join(current.select(F.col("id").alias("cur"), F.lit(True).alias("_live")), "cur", "left")
             .select("start_id", F.col("cur").alias("final_id"), F.col("hops").cast("int"),
                     F.coalesce("_live", F.lit(False)).alias("final_live")))
