@@ -134,7 +134,7 @@ def test_streamed_live_counts_equal_the_bounded_ones(spark, sf001, parts):
     raw = [feeds.raw_topic(spark, sf001, a) for a in (feeds.MYSQL_ARCHIVE, feeds.SQLSERVER_ARCHIVE)]
     raw[0].union(raw[1]).repartition(parts, F.xxhash64("kafka_offset")).write.parquet(f"{work}/topics")
     source = stream_archive(spark, f"{work}/topics", max_files_per_trigger=1)
-    query = start_live_counts(source, feeds.mirror_spec(feeds.MYSQL_MEMBERS), work, trigger=Trigger(available_now=True))
+    query = start_live_counts(source, feeds.mirror_spec(feeds.MYSQL_MEMBERS), work, trigger=Trigger(available_now=True), gather_every=2)
     query.awaitTermination()
     assert len(query.recentProgress) >= parts
     assert rows(read_live_counts(spark, work)) == expected
