@@ -20,9 +20,8 @@ def change_rate_stream(raw_streams: list[tuple[DataFrame, object]]) -> DataFrame
     """Valid changes per topic, one-minute window of source time and op, as a
     running aggregation. No watermark: a record is never dropped as late, and
     copies of a record are counted once (their identities are kept in state)."""
-    parts = [valid(decode(raw.dropDuplicates(RECORD_ID), spec)).select("topic", "op", "source_time")
-             for raw, spec in raw_streams]
-    changes = reduce(lambda a, b: a.unionByName(b), parts)
+    parts = [valid(decode(raw, spec)).select(*RECORD_ID, "op", "source_time") for raw, spec in raw_streams]
+    changes = reduce(lambda a, b: a.unionByName(b), parts).dropDuplicates(RECORD_ID)
     return (changes.groupBy("topic", F.window("source_time", "1 minute").alias("w"), "op")
             .agg(F.count(F.lit(1)).alias("changes"))
             .select("topic", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "op", "changes"))

@@ -111,8 +111,8 @@ def latest(log, keyf, values):
     return {k: tuple(r[v] for v in values) for k, r in last.items() if r["kind"] in ("+I", "+U")}
 
 
-def join_walk(left_log, right_log):
-    """Per id, the merged walk; returns list of (op, joined tuple)."""
+def join_walk(left_log, right_log, clock="source_time"):
+    """Per id, the merged walk in the order of ``clock``; returns list of (op, joined tuple)."""
     def with_run(log):
         by_id = {}
         for row in sorted(log, key=order):
@@ -121,7 +121,7 @@ def join_walk(left_log, right_log):
         for rows in by_id.values():
             run = None
             for row in rows:
-                ms = (row["source_time"] - EPOCH) // dt.timedelta(milliseconds=1)
+                ms = (row[clock] - EPOCH) // dt.timedelta(milliseconds=1)
                 run = ms if run is None else max(run, ms)
                 out.append({**row, "_run": run})
         return out
