@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changeloom.functions.changelog import WRITE_KINDS, to_changelog
-from changeloom.functions.envelope import decode, valid
+from changeloom.functions.envelope import decode, to_persist, valid
 from changeloom.plans import feeds
 from changeloom.plans.accounts import ACCOUNTS, ACCOUNTS_ARCHIVE, source_place
 from changeloom.session import new_work_dir
@@ -37,8 +37,8 @@ class OwnerBalances:
         self.accounts.initialize()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        number, batch = self.accounts.number(batch_id), batch.persist()
-        found = decode(batch, ACCOUNTS)
+        number = self.accounts.number(batch_id)
+        found = to_persist(decode(batch, ACCOUNTS), "source_file", "source_pos", "source_row").persist()
         write_quarantine(found, f"{self.work}/quarantine", number)
         log = to_changelog(valid(found).withColumn("place", source_place(F.col("op"))), ACCOUNTS, ("place",))
         self.accounts.merge(log.select("id", "uid", "balance", F.struct("place.*", "image_seq").alias("_seq"),
@@ -50,7 +50,7 @@ class OwnerBalances:
             "uid", F.col("sign").cast("long").alias("accounts"), F.when(F.col("balance").isNull(), 0).otherwise(F.col("sign")).cast("long").alias("with_balance"),
             (F.coalesce("balance", F.lit(0)).cast("decimal(20,0)") * F.col("sign")).alias("total"))).write.mode(
             "overwrite").parquet(f"{self.work}/totals/batch={number}")
-        batch.unpersist()
+        found.unpersist()
 
     def _summed(self, steps: DataFrame) -> DataFrame:
         return steps.groupBy("uid").agg(F.sum("accounts").alias("accounts"), F.sum("with_balance").alias("with_balance"),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changeloom.functions.changelog import WRITE_KINDS, to_changelog
-from changeloom.functions.envelope import decode, invalid, valid
+from changeloom.functions.envelope import decode, invalid, to_persist, valid
 from changeloom.sinks.keyed import KeyedTable
 from changeloom.spec import FeedSpec
 
@@ -63,9 +63,8 @@ def mirror_batch(spec: FeedSpec, target: KeyedTable, quarantine: str | None, key
     versions accumulate (the history job).
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch, number = batch.persist(), target.number(batch_id)
+        decoded, number = to_persist(decode(batch, spec)).persist(), target.number(batch_id)
         try:
-            decoded = decode(batch, spec)
             if quarantine:
                 write_quarantine(decoded, quarantine, number)
             log = to_changelog(valid(decoded), spec)
@@ -75,7 +74,7 @@ def mirror_batch(spec: FeedSpec, target: KeyedTable, quarantine: str | None, key
                 log = log.withColumnRenamed("source_time", time_key)
             target.merge(_changes(log, target.keys, target.values), number)
         finally:
-            batch.unpersist()
+            decoded.unpersist()
     return apply
 
 
