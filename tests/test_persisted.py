@@ -41,7 +41,7 @@ def watch_writes(spark, monkeypatch):
     return seen
 
 
-@pytest.mark.parametrize("job", ["mirror", "balances"])
+@pytest.mark.parametrize("job", ["mirror", "join", "balances"])
 def test_batches_are_held_without_raw_values(spark, monkeypatch, job):
     work, raw = new_work_dir(spark, "persisted"), large_records(spark, ACCOUNTS.topic if job == "balances" else feeds.MYSQL_MEMBERS.topic)
     if job == "mirror":
