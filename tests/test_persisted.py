@@ -5,8 +5,9 @@ import json
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from changeloom.plans import feeds, streams
+from changeloom.plans import catalog_jobs, feeds, streams
 from changeloom.plans.accounts import ACCOUNTS
 from changeloom.session import new_work_dir
 from changeloom.sources.topics import RAW_SCHEMA
@@ -54,3 +55,16 @@ def test_batches_are_held_without_raw_values(spark, monkeypatch, job):
     seen = watch_writes(spark, monkeypatch)
     apply(raw, 0)
     assert 0 < max(seen) < RECORDS * SCHEMA_BYTES / 10
+
+
+def test_a_replicated_feed_is_parsed_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def counted(value):
+        read.add(1)
+        return value
+
+    raw = large_records(spark).withColumn("kafka_value", counted("kafka_value"))
+    found = catalog_jobs.replicate_feed(raw, feeds.MYSQL_MEMBERS, ["id", "name"], f"{new_work_dir(spark, 'once')}/feed")
+    assert found.count() == read.value == RECORDS
