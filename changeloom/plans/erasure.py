@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changeloom.functions.envelope import decode
 from changeloom.plans import feeds
 from changeloom.session import checkpoint_root, new_work_dir
-from changeloom.sources.topics import RECORD_ID, distinct_records
+from changeloom.sources.topics import RECORD_ID
 
 
 def key_id(kafka_key: Column) -> Column:
@@ -41,6 +41,11 @@ def _deleted_ids(records: DataFrame) -> DataFrame:
     return fates.where("deleted").select("id")
 
 
+def _matching(raw: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Whole records by their ids. Only the ids are held in memory; records, which are large, pass by unsorted."""
+    return raw.join(ids.hint("shuffle_hash"), RECORD_ID, how).select(raw.columns)
+
+
 def erase_deleted(raw: DataFrame, out: str) -> None:
     """Write ``raw`` without any record of deleted members to ``out``/archive.
 
@@ -56,9 +61,12 @@ def erase_deleted(raw: DataFrame, out: str) -> None:
     of_deleted = records.select(*RECORD_ID, F.explode(F.array_distinct(F.array_compact(concerned))).alias("id")).join(
         _deleted_ids(records), "id", "left_semi").select(RECORD_ID)
     nobodys = records.where("NOT valid AND key_id IS NULL").select(RECORD_ID)
-    whole = distinct_records(raw)
-    whole.join(of_deleted.union(nobodys), RECORD_ID, "left_anti").write.parquet(f"{out}/archive")
-    whole.join(nobodys, RECORD_ID, "left_semi").write.parquet(f"{out}/set_aside")
+    gone = of_deleted.union(nobodys)
+    copied = records.groupBy(RECORD_ID).count().where("count > 1").select(RECORD_ID)
+    single = _matching(raw, gone.union(copied), "left_anti")
+    one_of_each = _matching(raw, copied.join(gone, RECORD_ID, "left_anti"), "left_semi").dropDuplicates(RECORD_ID)
+    single.union(one_of_each).write.parquet(f"{out}/archive")
+    _matching(raw, nobodys, "left_semi").dropDuplicates(RECORD_ID).write.parquet(f"{out}/set_aside")
 
 
 def erase_deleted_members(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from changeloom.plans import catalog_jobs, feeds, streams
+from changeloom.plans import catalog_jobs, erasure, feeds, streams
 from changeloom.plans.accounts import ACCOUNTS
 from changeloom.session import new_work_dir
-from changeloom.sources.topics import RAW_SCHEMA
+from changeloom.sources.topics import RAW_SCHEMA, RECORD_ID
 from changeloom.streaming.balances import OwnerBalances
 from changeloom.streaming.join import both_sides
 from changeloom.streaming.replication import mirror_batch
@@ -68,3 +68,11 @@ def test_a_replicated_feed_is_parsed_once(spark):
     raw = large_records(spark).withColumn("kafka_value", counted("kafka_value"))
     found = catalog_jobs.replicate_feed(raw, feeds.MYSQL_MEMBERS, ["id", "name"], f"{new_work_dir(spark, 'once')}/feed")
     assert found.count() == read.value == RECORDS
+
+
+def test_erasure_does_not_sort_whole_records(spark):
+    raw = large_records(spark)
+    ids = raw.where("kafka_offset < 10").select(RECORD_ID)
+    found = erasure._matching(raw, ids, "left_anti")
+    assert found.count() == RECORDS - 10
+    assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
