catalog_replicate_all: decode feeds of one topic together

Symptom: Every registered feed read and parsed its whole topic again, although most feeds share a topic.
Evidence: Over 475,968 records with seven feeds the job read 2,320,963 rows; parsing took most of its 130 CPU seconds.
Fix: A topic is read and parsed once, with the columns that all its feeds declare; each feed then applies its own rules.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1822 -> 1037 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 8.66 GB, longest task 29 -> 41 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 8649 -> 2735 s, shuffle 1.35 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 47.78 -> 51.94 GB, longest task 66 -> 62 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1775 -> 870 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 8.66 GB, longest task 27 -> 36 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -28,6 +28,8 @@ code generation and needs no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column as SparkColumn
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,7 +98,7 @@ def _image(image: str, spec: FeedSpec) -> SparkColumn:
     return F.struct(*[_typed(F.col(f"_{image}")[c.name], SPARK_TYPES[c.type]).alias(c.name) for c in spec.columns])
 
 
-def decode(raw: DataFrame, spec: FeedSpec, keep_payload: bool = False) -> DataFrame:
+def decode(raw: DataFrame, spec: FeedSpec, keep_payload: bool = False, feeds: Sequence[FeedSpec] = ()) -> DataFrame:
     """Decode raw records; invalid ones stay, with a ``reason``.
 
     Output columns: the raw identity columns and ``kafka_key``,
@@ -106,6 +108,11 @@ def decode(raw: DataFrame, spec: FeedSpec, keep_payload: bool = False) -> DataFr
     (UTC wall time, TIMESTAMP_NTZ); source position fields ``snapshot``,
     ``source_file``, ``source_pos``, ``source_row``; ``reason`` (NULL when valid)
     and ``valid``.
+
+    Several ``feeds`` can share one pass over their records if ``spec`` is what
+    they declare :func:`~changeloom.spec.together`. ``reasons`` then holds the
+    reason of each feed, or is NULL if all take the record; :func:`as_feed`
+    gives the records of one.
     """
     # Read as the only element of an array, a value followed by other text does not parse.
     one = F.from_json(F.concat(F.lit("["), F.col("kafka_value").cast("string"), F.lit("]")),
@@ -123,26 +130,29 @@ def decode(raw: DataFrame, spec: FeedSpec, keep_payload: bool = False) -> DataFr
     op, source = F.col("_op"), F.col("_source")
     needs_after = op.isin("c", "r", "u")
     needs_before = op.isin("u", "d")
-    # The key counts, whatever its value; only a NULL leaves open whether it is there.
-    has_wrapper = F.col("_env.schema").isNotNull() | F.array_contains(
-        F.json_object_keys(F.col("kafka_value").cast("string")), "schema") if spec.schema_include else F.lit(True)
     parsed = F.col("_env").isNotNull()
     placed = F.coalesce(F.schema_of_variant(source["file"]) == "STRING", F.lit(False)) & _int_ok(source["pos"], "BIGINT") & _int_ok(
         source["row"], "BIGINT")
 
-    reason = (
-        F.when(F.col("kafka_value").isNull(), F.lit(None))
-        .when(~parsed, F.lit("malformed JSON"))
-        .when(~F.coalesce(has_wrapper, F.lit(False)), F.lit("no schema wrapper"))
-        .when(_absent_or_null(payload) | (op.isNull() & ~F.schema_of_variant(payload).startswith("OBJECT")), F.lit("no payload object"))
-        .when(op.isNull() | ~op.isin(*OPS), F.lit("unknown op"))
-        .otherwise(F.coalesce(
-            _image_reasons({"before": needs_before, "after": needs_after}, spec),
-            F.when(~F.coalesce(F.schema_of_variant(source["ts_ms"]) == "BIGINT", F.lit(False)),
-                   F.lit("source.ts_ms is not an integer")),
-            *([F.when(~placed, F.lit("source position is incomplete"))] if spec.positioned else []),
-        ))
-    )
+    def broken_rule(feed: FeedSpec) -> SparkColumn:
+        # The key counts, whatever its value; only a NULL leaves open whether it is there.
+        has_wrapper = F.col("_env.schema").isNotNull() | F.array_contains(
+            F.json_object_keys(F.col("kafka_value").cast("string")), "schema") if feed.schema_include else F.lit(True)
+        return (
+            F.when(F.col("kafka_value").isNull(), F.lit(None))
+            .when(~parsed, F.lit("malformed JSON"))
+            .when(~F.coalesce(has_wrapper, F.lit(False)), F.lit("no schema wrapper"))
+            .when(_absent_or_null(payload) | (op.isNull() & ~F.schema_of_variant(payload).startswith("OBJECT")), F.lit("no payload object"))
+            .when(op.isNull() | ~op.isin(*OPS), F.lit("unknown op"))
+            .otherwise(F.coalesce(
+                _image_reasons({"before": needs_before, "after": needs_after}, feed),
+                F.when(~F.coalesce(F.schema_of_variant(source["ts_ms"]) == "BIGINT", F.lit(False)),
+                       F.lit("source.ts_ms is not an integer")),
+                *([F.when(~placed, F.lit("source position is incomplete"))] if feed.positioned else []),
+            ))
+        )
+
+    df, reason = df.withColumn("_reason", broken_rule(spec)), F.col("_reason")
     source_ts = _typed(source["ts_ms"], "bigint")
     out = df.select(
         "topic", "kafka_partition", "kafka_offset", "kafka_key", "kafka_value", "kafka_timestamp",
@@ -159,10 +169,18 @@ def decode(raw: DataFrame, spec: FeedSpec, keep_payload: bool = False) -> DataFr
         _typed(source["row"], "bigint").alias("source_row"),
         reason.alias("reason"),
         *([F.col("_env.payload").alias("payload")] if keep_payload else []),
+        # What all feeds take breaks no rule of theirs together.
+        *([F.when(reason.isNotNull(), F.array(*map(broken_rule, feeds))).alias("reasons")] if feeds else []),
     )
     return out.withColumn("valid", F.col("kafka_value").isNotNull() & F.col("reason").isNull())
 
 
+def as_feed(decoded: DataFrame, place: SparkColumn) -> DataFrame:
+    """Records decoded for several feeds as the one at ``place`` among them takes or rejects them."""
+    reason = F.get("reasons", place)
+    return decoded.withColumns({"reason": reason, "valid": ~F.col("is_tombstone") & reason.isNull()})
+
+
 def valid(decoded: DataFrame) -> DataFrame:
     """Valid change records only."""
     return decoded.where("valid")

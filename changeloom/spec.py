@@ -8,7 +8,8 @@ the captured tables use.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 
 SPARK_TYPES = {"INT": "int", "BIGINT": "bigint", "STRING": "string"}
 
@@ -47,6 +48,20 @@ class FeedSpec:
                         self.key, self.schema_include, self.options, self.positioned)
 
 
+def agree(feeds: Sequence[FeedSpec]) -> bool:
+    """Whether feeds have the same key, and columns of one name, whatever its case, are declared alike."""
+    seen: dict[str, Column] = {}
+    return len({f.key for f in feeds}) == 1 and all(seen.setdefault(c.name.lower(), c) == c for f in feeds for c in f.columns)
+
+
+def together(feeds: Sequence[FeedSpec]) -> FeedSpec:
+    """A feed that declares the columns of all ``feeds``, which must :func:`agree`, and has the rules of each."""
+    if not agree(feeds):
+        raise ValueError(f"feeds {[f.name for f in feeds]} do not agree in their key or columns")
+    return replace(feeds[0], columns=tuple(dict.fromkeys(c for f in feeds for c in f.columns)),
+                   schema_include=any(f.schema_include for f in feeds), positioned=any(f.positioned for f in feeds))
+
+
 def int_cols(*names: str) -> tuple[Column, ...]:
     return tuple(Column(n, "INT") for n in names)
 

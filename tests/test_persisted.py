@@ -57,7 +57,8 @@ def test_batches_are_held_without_raw_values(spark, monkeypatch, job):
     assert 0 < max(seen) < RECORDS * SCHEMA_BYTES / 10
 
 
-def test_a_replicated_feed_is_parsed_once(spark):
+def count_parsed(spark):
+    """An accumulator, and a function that counts there each value it passes on."""
     read = spark.sparkContext.accumulator(0)
 
     @F.udf("binary")
@@ -65,11 +66,24 @@ def test_a_replicated_feed_is_parsed_once(spark):
         read.add(1)
         return value
 
+    return read, counted
+
+
+def test_a_replicated_feed_is_parsed_once(spark):
+    read, counted = count_parsed(spark)
     raw = large_records(spark).withColumn("kafka_value", counted("kafka_value"))
     found = catalog_jobs.replicate_feed(raw, feeds.MYSQL_MEMBERS, ["id", "name"], f"{new_work_dir(spark, 'once')}/feed")
     assert found.count() == read.value == RECORDS
 
 
+def test_feeds_of_one_topic_share_its_parsing(spark, sf001, monkeypatch):
+    (read, counted), raw_topic = count_parsed(spark), feeds.raw_topic
+    archives = [raw_topic(spark, sf001, a).count() for a in (feeds.MYSQL_ARCHIVE, feeds.SQLSERVER_ARCHIVE)]
+    monkeypatch.setattr(feeds, "raw_topic", lambda *args: raw_topic(*args).withColumn("kafka_value", counted("kafka_value")))
+    assert catalog_jobs.catalog_replicate_all(spark, sf001).select("database_name", "table_name").distinct().count() > 2
+    assert read.value == sum(archives)
+
+
 def test_erasure_does_not_sort_whole_records(spark):
     raw = large_records(spark)
     ids = raw.where("kafka_offset < 10").select(RECORD_ID)
