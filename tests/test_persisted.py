@@ -84,6 +84,15 @@ def test_feeds_of_one_topic_share_its_parsing(spark, sf001, monkeypatch):
     assert read.value == sum(archives)
 
 
+def test_the_join_reads_a_batch_once(spark):
+    work, read, raw = new_work_dir(spark, "once"), spark.sparkContext.accumulator(0), large_records(spark)
+    both = both_sides(raw, raw)
+    # Like the batch of a stream, it can only be read as a whole.
+    batch = spark.createDataFrame(both.rdd.map(lambda r: (read.add(1), r)[1]), both.schema)
+    streams.member_join(spark, f"{work}/target", work)(batch, 0)
+    assert read.value == 2 * RECORDS
+
+
 def test_erasure_does_not_sort_whole_records(spark):
     raw = large_records(spark)
     ids = raw.where("kafka_offset < 10").select(RECORD_ID)
